@@ -42,3 +42,12 @@ def lit_row(s: str, p: str, o: str, datatype: str = XSD_STRING, lang: str = "''"
 def iri_row(s: str, p: str, o: str) -> str:
     """Select-list of one IRI triple."""
     return f"{s} AS s, '{p}' AS p, {o} AS o, 'iri' AS o_kind, '' AS o_datatype, '' AS o_lang"
+
+
+def xsd_datetime(expr: str) -> str:
+    """xsd:dateTime text in UTC with trailing fraction zeros dropped."""
+    frac = f"(epoch_us({expr}) % 1000000)"
+    return (
+        f"(strftime(timezone('UTC', {expr}), '%Y-%m-%dT%H:%M:%S') || "
+        f"CASE WHEN {frac} > 0 THEN '.' || rtrim(lpad(CAST({frac} AS VARCHAR), 6, '0'), '0') ELSE '' END || 'Z')"
+    )

@@ -49,9 +49,9 @@ def fetch_snapshot_records(spark: SparkSession, tables_dir: str, out_dir: str |
 
 # ---------------------------------------------------------------- reference SQL
 
-_ITEMS = """(SELECT page_id, fetched_at, CAST(u.pos - 1 AS INTEGER) AS position, u.it
+_ITEMS = """(SELECT page_id, fetched_at, CAST(g.pos - 1 AS INTEGER) AS position, u.it
   FROM (SELECT page_id, fetched_at, try_cast(body AS JSON) AS j FROM api_pages) p,
-  LATERAL (SELECT unnest(generate_series(1, json_array_length(j->'$.data.Resources'))) AS pos) g,
+  LATERAL (SELECT unnest(generate_series(1, CAST(json_array_length(j->'$.data.Resources') AS BIGINT))) AS pos) g,
   LATERAL (SELECT j->'$.data.Resources'->(CAST(g.pos - 1 AS INTEGER)) AS it) u
   WHERE json_type(j->'$.data.Resources') = 'ARRAY' AND json_type(u.it) = 'OBJECT')"""
 

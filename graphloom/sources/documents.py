@@ -164,3 +164,17 @@ def read_documents(spark: SparkSession, path: str, recursive: bool = True) -> Da
         .load(path)
         .select(F.col("path").alias("doc_path"), F.decode(F.col("content"), "UTF-8").alias("content"))
     )
+
+
+def read_rdf(spark: SparkSession, path: str, syntax: str, base: str | None = None) -> DataFrame:
+    """The distinct triples of files written in one syntax under ``path`` (any depth)."""
+    if syntax == "ntriples":
+        lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+        return NT.triples_from_lines(lines)
+    if syntax not in PARSERS:
+        raise ValueError(f"unknown RDF syntax {syntax!r}")
+    docs = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
+        .load(path).select(F.col("path").alias("doc_path"), F.decode(F.col("content"), "UTF-8").alias("content"))
+    )
+    return document_triples(docs, fmt=syntax, base=base)

@@ -169,7 +169,8 @@ def read_documents(spark: SparkSession, path: str, recursive: bool = True) -> Da
 def read_rdf(spark: SparkSession, path: str, syntax: str, base: str | None = None) -> DataFrame:
     """The distinct triples of files written in one syntax under ``path`` (any depth)."""
     if syntax == "ntriples":
-        lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+        # The part files of one written folder are one graph: blank nodes are scoped to the folder.
+        lines = spark.read.text(path).select(F.lit(path).alias("file"), F.col("value").alias("line"))
         return NT.triples_from_lines(lines)
     if syntax not in PARSERS:
         raise ValueError(f"unknown RDF syntax {syntax!r}")

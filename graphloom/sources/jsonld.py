@@ -76,7 +76,7 @@ class _Converter:
                 result.vocab = None if v is None else self.expand_iri(result, v, vocab=True, doc_rel=True)
             if "@language" in ctx:
                 lang = ctx["@language"]
-                result.language = lang.lower() if isinstance(lang, str) else None
+                result.language = lang if isinstance(lang, str) else None
             pending = {k: v for k, v in ctx.items() if k not in _KEYWORDS}
             for term in pending:
                 self.define(result, pending, term, set())
@@ -116,7 +116,7 @@ class _Converter:
             d["type"] = t if t in ("@id", "@vocab", "@json", "@none") else self.expand_iri(active, t, vocab=True)
         if "@language" in value:
             lang = value["@language"]
-            d["language"] = lang.lower() if isinstance(lang, str) else False
+            d["language"] = lang if isinstance(lang, str) else False
         container = value.get("@container")
         if container is not None:
             d["container"] = container if isinstance(container, list) else [container]
@@ -256,7 +256,7 @@ class _Converter:
                 if "@language" in item:
                     if not isinstance(v, str):
                         raise RdfSyntaxError("a language-tagged value must be a string")
-                    return (v, "literal", V.RDF_LANGSTRING, str(item["@language"]).lower())
+                    return (v, "literal", V.RDF_LANGSTRING, str(item["@language"]))
                 dt = item.get("@type")
                 dt = self.expand_iri(active, dt, vocab=True, doc_rel=True) if dt else None
                 return self.native(v, dt)

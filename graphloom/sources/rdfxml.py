@@ -55,7 +55,7 @@ class _Converter:
             base = self.resolve(base, b)
         lg = el.get(_XML + "lang")
         if lg is not None:
-            lang = lg.lower()
+            lang = lg
         return base, lang
 
     def emit(self, s, p, o, kind, dt="", lang=""):

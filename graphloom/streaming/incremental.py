@@ -35,12 +35,19 @@ WINDOW_UNTIL = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
 
 def change_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of a change-feed folder, oldest first."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+                       max_files_per_trigger: int = 1, recursive: bool = False) -> DataFrame:
+    """A streaming DataFrame over the Parquet files of a change-feed folder, oldest first.
+
+    ``recursive`` also picks up files in subfolders (one folder per landed
+    load, as Spark writers make them).
+    """
+    def reader(r):
+        r = r.option("pathGlobFilter", pattern)
+        return r.option("recursiveFileLookup", "true") if recursive else r
+
+    schema = reader(spark.read).parquet(folder).schema
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
+        reader(spark.readStream.schema(schema))
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
         .parquet(folder)

@@ -81,6 +81,20 @@ class Mapping:
         return mint_iri(usable_id(F.col(self.id_field)), base=self.base_uri, path=self.subject_path)
 
 
+SUBJECT_COLUMN = "__subject"
+
+
+def with_subject(df: DataFrame, m: Mapping) -> tuple[DataFrame, Column]:
+    """Records with a usable id, plus their minted subject as a column.
+
+    The subject is computed once per row and referenced by every triple
+    built from it, so its expression is not repeated inside each triple.
+    """
+    return df.select("*", m.subject().alias(SUBJECT_COLUMN)).where(F.col(SUBJECT_COLUMN).isNotNull()), F.col(
+        SUBJECT_COLUMN
+    )
+
+
 # ---------------------------------------------------------------- paths
 # Spark lambdas take positional parameters only, so loop values are bound
 # through these small factories.
@@ -102,10 +116,6 @@ def _value_triple(m, s, key, p, et):
     return lambda x: triple(s, p, _value_term(m, key, x, et))
 
 
-def _node_maker(m, s, key, st):
-    return lambda x, i: _node_triples(m, s, key, st, x, i)
-
-
 def _parse_path(path: str) -> list[str]:
     steps: list[str] = []
     for part in path.split("."):
@@ -196,6 +206,8 @@ def scalar_field_triples(df: DataFrame, m: Mapping, s: Column) -> list[Column]:
     pieces = []
     for f in df.schema.fields:
         key = f.name
+        if key == SUBJECT_COLUMN:
+            continue
         p = m.field_ns + m.field_aliases.get(key, key)
         dt = f.dataType
         if is_scalar(dt):
@@ -214,7 +226,7 @@ def lift_records(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
     nothing here; :func:`auto_nodes` promotes them instead.  Derived fields
     from ``field_paths`` are added as text literals.
     """
-    s = m.subject()
+    df, s = with_subject(df, m)
     pieces = [one(triple(s, V.RDF_TYPE, iri(m.entity_ns + m.entity_name)))]
     pieces += scalar_field_triples(df, m, s)
     if not m.drop_nested:
@@ -226,7 +238,7 @@ def lift_records(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
         vals = merged_field(df.schema, None, paths)
         p = m.field_ns + derived
         pieces.append(F.transform(vals, _text_triple(s, p)))
-    return emit(df.where(s.isNotNull()), pieces)
+    return emit(df, pieces)
 
 
 def records_without_id(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
@@ -236,7 +248,7 @@ def records_without_id(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
 
 def typed_literal_rows(df: DataFrame, fields: list[str], m: Mapping = Mapping()) -> DataFrame:
     """(s, field, text, datatype) for the non-NULL values of typed fields."""
-    s = m.subject()
+    df, s = with_subject(df, m)
     rows = []
     for key in fields:
         t = typed_literal(F.col(key), df.schema[key].dataType, m.session_tz)
@@ -246,7 +258,7 @@ def typed_literal_rows(df: DataFrame, fields: list[str], m: Mapping = Mapping())
                 F.struct(s.alias("s"), F.lit(key).alias("field"), t.value.alias("text"), t.datatype.alias("datatype")),
             )
         )
-    out = df.where(s.isNotNull()).select(F.inline(F.filter(F.array(*rows), lambda x: x.isNotNull())))
+    out = df.select(F.inline(F.filter(F.array(*rows), lambda x: x.isNotNull())))
     return out.dropDuplicates()
 
 
@@ -255,13 +267,13 @@ def merge_field_paths(df: DataFrame, derived: dict[str, tuple[str | None, tuple[
 
     ``derived`` maps a derived field name to (own field or None, paths).
     """
-    s = m.subject()
+    df, s = with_subject(df, m)
     pieces = []
     for name, (own, paths) in derived.items():
         vals = merged_field(df.schema, own, paths)
         p = m.field_ns + name
         pieces.append(F.transform(vals, _text_triple(s, p)))
-    return emit(df.where(s.isNotNull()), pieces)
+    return emit(df, pieces)
 
 
 # ---------------------------------------------------------------- nodes
@@ -277,15 +289,22 @@ def _blank_label(s: Column, key: str, pos: Column, item: Column) -> Column:
 NODE_ID_FIELDS = ("id", "code", "name", "email")
 
 
-def _node_triples(m: Mapping, s: Column, key: str, st: T.StructType, item: Column, pos: Column) -> Column:
+def _node_of(m: Mapping, s: Column, key: str, st: T.StructType, item: Column, pos: Column) -> Column:
+    """The node an item becomes: struct(value, kind); value is NULL for a NULL item."""
     ids = [usable_id(item.getField(k)) for k in NODE_ID_FIELDS if k in st.fieldNames()]
     v = F.coalesce(*ids) if ids else F.lit(None).cast("string")
     named = F.concat(F.lit(m.base_uri + key + "/"), enc(strip_or_raw(v)))
-    node_value = F.when(item.isNull(), F.lit(None)).when(v.isNotNull(), named).otherwise(
+    value = F.when(item.isNull(), F.lit(None)).when(v.isNotNull(), named).otherwise(
         F.concat(F.lit("_:"), _blank_label(s, key, pos, item))
     )
-    node_kind = F.when(v.isNotNull(), F.lit("iri")).otherwise(F.lit("bnode"))
-    node = Term(node_value, node_kind, F.lit(""), F.lit(""))
+    kind = F.when(v.isNotNull(), F.lit("iri")).otherwise(F.lit("bnode"))
+    return F.struct(value.alias("value"), kind.alias("kind"))
+
+
+def _node_triples(m: Mapping, s: Column, key: str, st: T.StructType, item: Column, node: Column) -> Column:
+    """The link from the record to the node, and one literal per property of the item."""
+    node_value = node.getField("value")
+    term = Term(node_value, node.getField("kind"), F.lit(""), F.lit(""))
     p = m.field_ns + m.field_aliases.get(key, key)
     props = []
     for f in st.fields:
@@ -294,7 +313,15 @@ def _node_triples(m: Mapping, s: Column, key: str, st: T.StructType, item: Colum
         else:
             txt = F.to_json(item.getField(f.name))
         props.append(triple(node_value, m.field_ns + f.name, literal(txt)))
-    return F.array(triple(s, p, node), *props)
+    return F.array(triple(s, p, term), *props)
+
+
+def _with_node(m, s, key, st):
+    return lambda x, i: F.struct(x.alias("item"), _node_of(m, s, key, st, x, i).alias("node"))
+
+
+def _node_maker(m, s, key, st):
+    return lambda y: _node_triples(m, s, key, st, y.getField("item"), y.getField("node"))
 
 
 def auto_nodes(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
@@ -302,26 +329,29 @@ def auto_nodes(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
 
     The node IRI is ``<base><key>/`` + the encoded first of the item's id,
     code, name and email; without one it is a blank node whose label hashes
-    (parent, field, position, content), so retries and repeats agree.
+    (parent, field, position, content), so retries and repeats agree.  Each
+    node is computed once per item (a column for an object, a first
+    ``transform`` for a list) and then referenced by all of its triples.
     """
-    s = m.subject()
+    nested = [f for f in df.schema.fields if isinstance(f.dataType, T.StructType)
+              or (isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType))]
+    df, s = with_subject(df, m)
+    if not nested:
+        return emit(df.limit(0), [no_triples()])
+    df = df.select("*", *[
+        _node_of(m, s, f.name, f.dataType, F.col(f.name), F.lit(0)).alias(f"__node_{f.name}")
+        for f in nested if isinstance(f.dataType, T.StructType)
+    ])
     pieces = []
-    for f in df.schema.fields:
-        dt = f.dataType
-        key = f.name
+    for f in nested:
+        key, dt = f.name, f.dataType
         if isinstance(dt, T.StructType):
-            pieces.append(_node_triples(m, s, key, dt, F.col(key), F.lit(0)))
-        elif isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StructType):
+            pieces.append(_node_triples(m, s, key, dt, F.col(key), F.col(f"__node_{key}")))
+        else:
             st = dt.elementType
-            pieces.append(
-                F.coalesce(
-                    F.flatten(F.transform(F.col(key), _node_maker(m, s, key, st))),
-                    no_triples(),
-                )
-            )
-    if not pieces:
-        return emit(df.limit(0).select(s.alias("s")), [no_triples()])
-    return emit(df.where(s.isNotNull()), pieces)
+            items = F.transform(F.col(key), _with_node(m, s, key, st))
+            pieces.append(F.coalesce(F.flatten(F.transform(items, _node_maker(m, s, key, st))), no_triples()))
+    return emit(df, pieces)
 
 
 def concepts(df: DataFrame, field_name: str = "type", m: Mapping = Mapping(), predicate: str | None = None,
@@ -331,7 +361,7 @@ def concepts(df: DataFrame, field_name: str = "type", m: Mapping = Mapping(), pr
     Concept IRI: the item's URI, else ``concept_ns`` + encoded code, else +
     encoded label, else a blank node.  Empty text counts as missing.
     """
-    s = m.subject()
+    df, s = with_subject(df, m)
     p = predicate or (m.field_ns + m.field_aliases.get(field_name, field_name))
 
     def make(x, i):
@@ -355,7 +385,7 @@ def concepts(df: DataFrame, field_name: str = "type", m: Mapping = Mapping(), pr
         )
 
     arr = F.coalesce(F.flatten(F.transform(F.col(field_name), make)), no_triples())
-    return emit(df.where(s.isNotNull()), [arr])
+    return emit(df, [arr])
 
 
 def node_fields(df: DataFrame, field_name: str, *, predicate: str, node_ns: str, type_iri: str | None,
@@ -366,7 +396,7 @@ def node_fields(df: DataFrame, field_name: str, *, predicate: str, node_ns: str,
     Items without an id are skipped; the node IRI is ``node_ns`` + the
     encoded id as given.  ``properties`` maps item keys to predicates.
     """
-    s = m.subject()
+    df, s = with_subject(df, m)
 
     def make(x):
         nid = x.getField(id_field)
@@ -384,4 +414,4 @@ def node_fields(df: DataFrame, field_name: str, *, predicate: str, node_ns: str,
         arr = make(F.col(field_name))
     else:
         arr = F.coalesce(F.flatten(F.transform(F.col(field_name), make)), no_triples())
-    return emit(df.where(s.isNotNull()), [arr])
+    return emit(df, [arr])

@@ -6,9 +6,10 @@ and keeps those not reached before.  Pairs found in round *k* are exactly the
 pairs whose shortest path has *k* edges, so ``depth`` is the fewest edges.
 Cycles end because a pair is never added twice.
 
-Each round's result is checkpointed to the shared checkpoint folder, which
-cuts the lineage (a lost executor recomputes one round, not all of them) and
-keeps the plan size constant however deep the hierarchy is.
+Each round's new pairs are checkpointed to the shared checkpoint folder,
+which cuts the lineage (a lost executor recomputes one round, not all of
+them); the union of all rounds is checkpointed every few rounds, which keeps
+the plan size bounded however deep the hierarchy is.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
         .checkpoint()
     )
     step = e.select(F.col("a").alias("mid"), F.col("b").alias("next"))
-    reached = e.select("a", "b", F.lit(1).alias("depth")).checkpoint()
+    # ``reached`` is a union of checkpointed rounds; it is checkpointed itself
+    # every few rounds only, to keep its plan short.
+    reached = e.select("a", "b", F.lit(1).alias("depth"))
     frontier = reached
     depth = 1
     while depth < max_rounds:
@@ -50,7 +53,9 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
         ).checkpoint()
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint()
+        reached = reached.unionByName(new)
+        if depth % 8 == 0:
+            reached = reached.checkpoint()
         frontier = new
     return reached.select(F.col("a").alias(out_src), F.col("b").alias(out_dst), F.col("depth").cast("int"))
 

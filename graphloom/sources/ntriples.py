@@ -88,15 +88,37 @@ def scoped_bnode(doc: Column, label: Column) -> Column:
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines over at least as many partitions as the cluster has cores.
+
+    Parsing is CPU work per line; a dump stored as a few large row groups
+    would otherwise be parsed by a few tasks.  Input that is already split
+    finely (any large dump) is left as it is, so no shuffle is added there.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_lines(lines: DataFrame, doc_col: str = "file", line_col: str = "line") -> DataFrame:
-    """Add the parse of each line: ``kind`` is ``triple``, ``skip`` or ``reject``."""
+    """Add the parse of each line: ``kind`` is ``triple``, ``skip`` or ``reject``.
+
+    A valid statement is matched once more to rewrite it as its capture
+    groups separated by line feeds (no group can hold one), so each line
+    costs two regular-expression evaluations however many terms it has.
+    """
     line = F.col(line_col)
+    ok = line.rlike(STATEMENT)
+    skip = line.rlike(SKIPPED)
+    groups = F.split(F.regexp_replace(line, STATEMENT, "\n".join(f"${i}" for i in range(1, 9))), "\n")
+    parsed = lines.withColumn("kind", F.when(ok, F.lit("triple")).when(skip, F.lit("skip")).otherwise(F.lit("reject")))
+    parsed = parsed.withColumn("_g", F.when(F.col("kind") == "triple", groups))
 
     def g(i: int) -> Column:
-        return F.regexp_extract(line, STATEMENT, i)
+        return F.col("_g")[i - 1]
 
-    ok = line.rlike(STATEMENT)
-    skip = line.rlike(SKIPPED)
     doc = F.col(doc_col)
     s = F.when(g(_S_IRI) != "", unescape(g(_S_IRI))).otherwise(scoped_bnode(doc, g(_S_BNODE)))
     o_iri = g(_O_IRI)
@@ -115,21 +137,22 @@ def parse_lines(lines: DataFrame, doc_col: str = "file", line_col: str = "line")
         .otherwise(F.lit(V.XSD_STRING))
     )
     o_lang = F.when(o_kind == "literal", lang).otherwise(F.lit(""))
-    kind = F.when(ok, F.lit("triple")).when(skip, F.lit("skip")).otherwise(F.lit("reject"))
-    return lines.withColumn("kind", kind).select(
-        "*",
-        F.when(ok, s).alias("s"),
-        F.when(ok, unescape(g(_P))).alias("p"),
-        F.when(ok, o).alias("o"),
-        F.when(ok, o_kind).alias("o_kind"),
-        F.when(ok, o_datatype).alias("o_datatype"),
-        F.when(ok, o_lang).alias("o_lang"),
+    is_triple = F.col("kind") == "triple"
+    return parsed.select(
+        *[c for c in lines.columns],
+        "kind",
+        F.when(is_triple, s).alias("s"),
+        F.when(is_triple, unescape(g(_P))).alias("p"),
+        F.when(is_triple, o).alias("o"),
+        F.when(is_triple, o_kind).alias("o_kind"),
+        F.when(is_triple, o_datatype).alias("o_datatype"),
+        F.when(is_triple, o_lang).alias("o_lang"),
     )
 
 
 def triples_from_lines(lines: DataFrame, doc_col: str = "file", line_col: str = "line") -> DataFrame:
     """The set of triples stated by N-Triples lines."""
-    parsed = parse_lines(lines.select(doc_col, line_col), doc_col, line_col)
+    parsed = parse_lines(spread(lines.select(doc_col, line_col)), doc_col, line_col)
     return parsed.where(F.col("kind") == "triple").select(*TRIPLE_COLUMNS).dropDuplicates()
 
 

@@ -66,10 +66,22 @@ def ranked_page(rows: DataFrame, order: list[str], offset: int = 0, limit: int =
         w = Window.orderBy(*ordering)
         ranked = top.withColumn("rank", F.row_number().over(w).cast("long"))
         return ranked.where(F.col("rank") > offset)
-    srt = rows.orderBy(*ordering)
-    schema = T.StructType([T.StructField("rank", T.LongType(), False), *srt.schema.fields])
-    indexed = srt.rdd.zipWithIndex().map(lambda ri: (ri[1] + 1, *ri[0]))
-    out = srt.sparkSession.createDataFrame(indexed, schema)
+    # Range-partition and sort, then number: the position inside a partition
+    # comes from the generated id, and the rows of earlier partitions from a
+    # running sum over per-partition counts (one small row per partition).
+    # Equal keys share a partition, so the counts do not depend on how ties
+    # are ordered.
+    cols = rows.columns
+    srt = rows.orderBy(*ordering).select(
+        *cols, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
+    )
+    sizes = srt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.coalesce(
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    starts = sizes.select("_part", "_first", before.alias("_before"))
+    rank = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long")
+    out = srt.join(F.broadcast(starts), "_part").select(rank.alias("rank"), *cols)
     return out.where(F.col("rank") > offset)
 
 

@@ -11,7 +11,8 @@
 ``max_rows``     stop after this many records (default: all)
 ``updated_since``, ``updated_until``  an update-time window passed to the API as a filter
 ``token``        bearer token for the default HTTP transport
-``transport``    ``module:function`` that performs one request (default: HTTP POST of JSON)
+``transport``    ``module:function`` that performs one request (default: HTTP POST of JSON);
+                 :func:`read_paged_api` also takes the function itself
 
 Task *i* of *n* reads pages *i*, *i + n*, *i + 2n*, ... and stops at its first
 short page, so no total count is needed and the pages are fetched *n* at a
@@ -73,8 +74,9 @@ class PageStripe(InputPartition):
 
 
 class PagedApiReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, transport=None):
         self.options = dict(options)
+        self.transport = transport
         self.url = self.options.get("url", "")
         self.query = self.options.get("query", "")
         self.root_key = self.options.get("root_key", "Resources")
@@ -89,7 +91,7 @@ class PagedApiReader(DataSourceReader):
         return [PageStripe(i, self.parallelism) for i in range(self.parallelism)]
 
     def read(self, partition: PageStripe):
-        fetch = _resolve(self.options.get("transport"))
+        fetch = self.transport or _resolve(self.options.get("transport"))
         page = partition.first
         while True:
             start = page * self.page_size
@@ -118,6 +120,8 @@ class PagedApiReader(DataSourceReader):
 class PagedApiSource(DataSource):
     """Register with ``spark.dataSource.register(PagedApiSource)``."""
 
+    transport = None
+
     @classmethod
     def name(cls):
         return "graphloom_paged_api"
@@ -126,12 +130,23 @@ class PagedApiSource(DataSource):
         return SCHEMA
 
     def reader(self, schema):
-        return PagedApiReader(self.options)
-
-
-def read_paged_api(spark, **options):
-    """All records of a paged API as ``(page, position, record)`` rows."""
-    spark.dataSource.register(PagedApiSource)
+        fn = type(self).transport
+        return PagedApiReader(self.options, fn)
+
+
+def read_paged_api(spark, transport=None, **options):
+    """All records of a paged API as ``(page, position, record)`` rows.
+
+    ``transport`` may be a function: it then travels with the source to the
+    executors (pickled with it), so nothing has to be importable there by
+    name.  A ``module:function`` string is imported on each executor.
+    """
+    source = PagedApiSource
+    if callable(transport):
+        source = type("PagedApiSourceWithTransport", (PagedApiSource,), {"transport": staticmethod(transport)})
+    elif transport is not None:
+        options["transport"] = transport
+    spark.dataSource.register(source)
     reader = spark.read.format(PagedApiSource.name())
     for k, v in options.items():
         if v is not None:

@@ -13,7 +13,10 @@ cluster and the parsers run on the executors in Arrow batches.  N-Triples
 documents never leave the JVM: a document is rejected by an ``exists`` over
 its own lines (no join), and the good ones are exploded into lines and
 parsed by the regular-expression reader of :mod:`graphloom.sources.ntriples`.
-Bulk data should therefore travel as N-Triples.
+Bulk data should therefore travel as N-Triples.  Large documents should be
+read with ``spark.sql.execution.arrow.maxBytesPerBatch`` set (see
+:data:`graphloom.session.RECOMMENDED_CONF`), which bounds the documents one
+Arrow batch carries to a parser.
 
 Blank-node labels are scoped to their document by hashing (document,
 label), so equal labels in two documents are different nodes and a re-read

@@ -1,20 +1,17 @@
 """N-Triples lines -> triple table, with malformed lines set aside.
 
 Lines are parsed by one regular expression in the JVM, so a dump of any
-size is read as a splittable text scan with no Python per line.  Escapes are
+size is read as a splittable text scan with no Python at all.  Escapes are
 decoded by Spark's JSON string reader (N-Triples string escapes are a subset
-of JSON's once ``\\'`` is allowed); only the rare ``\\UXXXXXXXX`` escapes,
-which JSON lacks, go through a small Arrow-batched helper that receives NULL
-for every other row.  Blank nodes are scoped to their file or document: the
+of JSON's once ``\\'`` is allowed); the ``\\UXXXXXXXX`` escapes, which JSON
+lacks, are first rewritten as ``\\uXXXX`` escapes or surrogate pairs by
+column arithmetic.  Blank nodes are scoped to their file or document: the
 label becomes a hash of (document, label), so equal labels in two documents
 are different nodes and a re-read gives the same labels.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,37 +38,35 @@ STATEMENT = (
 _S_IRI, _S_BNODE, _P, _O_IRI, _O_BNODE, _O_STR, _O_LANG, _O_DT = range(1, 9)
 SKIPPED = r"^[ \t\r\n\f\x0b]*(#.*)?$"
 
-_U8 = re.compile(r"\\U([0-9A-Fa-f]{8})|\\\\")
-
+# Tokens of escaped text: an escaped backslash, a long escape, a run without
+# backslashes, or a lone backslash.  Together they cover the text exactly.
+_TOKENS = r"\\\\|\\U[0-9A-Fa-f]{8}|[^\\]+|\\"
 
-def _long_escapes(values: pd.Series) -> pd.Series:
-    """Rewrite ``\\UXXXXXXXX`` as the equivalent ``\\uXXXX`` pair(s)."""
 
-    def fix(text):
-        if text is None:
-            return None
+def _hex(x: Column) -> Column:
+    return F.upper(F.conv(x.cast("string"), 10, 16))
 
-        def sub(m):
-            if m.group(1) is None:
-                return m.group(0)
-            cp = int(m.group(1), 16)
-            if cp < 0x10000:
-                return "\\u%04X" % cp
-            cp -= 0x10000
-            return "\\u%04X\\u%04X" % (0xD800 + (cp >> 10), 0xDC00 + (cp & 0x3FF))
 
-        return _U8.sub(sub, text)
-
-    return values.map(fix)
+def _long_escape_token(t: Column) -> Column:
+    """``\\UXXXXXXXX`` as the equivalent ``\\uXXXX`` (or surrogate pair); other tokens unchanged."""
+    cp = F.conv(F.substring(t, 3, 8), 16, 10).cast("long")
+    bmp = F.concat(F.lit("\\u"), F.lpad(_hex(cp), 4, "0"))
+    v = cp - F.lit(0x10000)
+    pair = F.concat(
+        F.lit("\\u"), _hex(F.lit(0xD800) + F.shiftright(v, 10)),
+        F.lit("\\u"), _hex(F.lit(0xDC00) + v.bitwiseAND(F.lit(0x3FF))),
+    )
+    return F.when(t.rlike(r"^\\U[0-9A-Fa-f]{8}$"), F.when(cp < 0x10000, bmp).otherwise(pair)).otherwise(t)
 
 
-_long_escapes_udf = F.pandas_udf(_long_escapes, T.StringType())
+def _long_escapes(c: Column) -> Column:
+    """Rewrite ``\\UXXXXXXXX`` escapes as ``\\uXXXX`` ones, which the JSON reader decodes."""
+    return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_TOKENS), 0), _long_escape_token), "")
 
 
 def unescape(c: Column) -> Column:
     """Decode N-Triples/Turtle string escapes of already validated text."""
-    has_long = c.contains("\\U")
-    pre = F.when(has_long, _long_escapes_udf(F.when(has_long, c))).otherwise(c)
+    pre = F.when(c.contains("\\U"), _long_escapes(c)).otherwise(c)
     decoded = F.from_json(
         F.concat(F.lit('["'), pre, F.lit('"]')),
         T.ArrayType(T.StringType()),

@@ -155,3 +155,22 @@ def test_same_graph_from_every_syntax(spark):
     assert no_bnodes == expected
     # One contact node per document: blank nodes never merge across documents.
     assert len({t.o for t in triples if t.p == V.DCAT + "contactPoint"}) == 3
+
+
+def test_ntriples_long_escapes_in_the_jvm(spark):
+    from graphloom.sources.ntriples import triples_from_lines
+
+    lines = spark.createDataFrame(
+        [
+            ("f", r'<http://e/a> <http://e/p> "smile \U0001F600 and \u00e9" .'),
+            ("f", r'<http://e/a> <http://e/p> "not an escape: \\U0001F600" .'),
+            ("f", r'<http://e/\U0000004Fk> <http://e/p> "q\U00000022" .'),
+        ],
+        "file string, line string",
+    )
+    got = {(r.s, r.o) for r in triples_from_lines(lines).collect()}
+    assert got == {
+        ("http://e/a", "smile \U0001F600 and \u00e9"),
+        ("http://e/a", "not an escape: \\U0001F600"),
+        ("http://e/Ok", 'q"'),
+    }

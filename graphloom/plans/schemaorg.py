@@ -9,7 +9,7 @@ from graphloom import vocab as V
 from graphloom.functions import sqlparts as P
 from graphloom.functions.terms import TRIPLE_COLUMNS, checked_iri, emit, enc, iri, literal, triple
 from graphloom.operators import entities as E
-from graphloom.session import read_table
+from graphloom.session import ensure_checkpoint_dir, read_table
 
 S = V.SCHEMA
 CATALOG = V.BASE_URI + "catalogue"
@@ -78,7 +78,10 @@ def contact_points(ds: DataFrame) -> DataFrame:
 
 def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = HOME) -> DataFrame:
     """Catalog, datasets, publishers, downloads and contact points."""
-    ds = dataset_records(records)
+    # Several node jobs read the dataset records: compute them once and
+    # checkpoint them to the shared folder.
+    ensure_checkpoint_dir(records.sparkSession)
+    ds = dataset_records(records).checkpoint()
     cat = F.lit(catalog)
     head = emit(
         ds.select("s"),

@@ -15,7 +15,7 @@ from graphloom.operators.subjects import record_subject
 from graphloom.operators.template import ObjectMap, TriplesMap, template_join, template_triples
 from graphloom.session import fresh_dir, read_table
 
-# The window the registered window query selects: the first half of 2024.
+# An example window (the first half of 2024); the registered query leaves both bounds open.
 WINDOW_SINCE = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 WINDOW_UNTIL = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -37,8 +37,8 @@ ORGANISATION_MAP = TriplesMap(
 )
 
 
-def updated_window_records(spark: SparkSession, tables_dir: str, since=WINDOW_SINCE, until=WINDOW_UNTIL) -> DataFrame:
-    """Records updated in [since, until); either bound may be None (open)."""
+def updated_window_records(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
+    """Records updated in [since, until); a bound left as None is open, and with none every row is kept."""
     r = read_table(spark, tables_dir, "resources").select("id", "name", "mg_updatedOn")
     return R.updated_window(r, since, until)
 
@@ -131,7 +131,12 @@ def apply_record_changes(spark: SparkSession, tables_dir: str, out_dir: str | No
 _SINCE = WINDOW_SINCE.strftime("%Y-%m-%d %H:%M:%S+00")
 _UNTIL = WINDOW_UNTIL.strftime("%Y-%m-%d %H:%M:%S+00")
 
-UPDATED_WINDOW_SQL = f"""
+UPDATED_WINDOW_SQL = """
+SELECT id, name, mg_updatedOn FROM resources
+"""
+
+# Reference SQL: the same query with the example window [WINDOW_SINCE, WINDOW_UNTIL).
+UPDATED_IN_WINDOW_SQL = f"""
 SELECT id, name, mg_updatedOn FROM resources
 WHERE mg_updatedOn >= TIMESTAMPTZ '{_SINCE}' AND mg_updatedOn < TIMESTAMPTZ '{_UNTIL}'
 """

@@ -30,6 +30,7 @@ from graphloom.session import fresh_dir
 from graphloom.sinks.rdf import write_ntriples
 from graphloom.sources.documents import read_rdf
 
+# An example window (the first half of 2024); the registered query leaves both bounds open.
 WINDOW_SINCE = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 WINDOW_UNTIL = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -88,9 +89,12 @@ def published_triples(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_rdf(spark, out_dir, "ntriples").select(*TRIPLE_COLUMNS)
 
 
-def stream_incremental_export(spark: SparkSession, tables_dir: str, since=WINDOW_SINCE, until=WINDOW_UNTIL,
+def stream_incremental_export(spark: SparkSession, tables_dir: str, since=None, until=None,
                               out_dir: str | None = None) -> DataFrame:
-    """Run the incremental export over the whole change feed now; return all published triples."""
+    """Run the incremental export over the whole change feed now; return all published triples.
+
+    ``since`` and ``until`` bound the change times; left as None they are open.
+    """
     base = out_dir or fresh_dir(spark, "incremental-export")
     changes = change_feed_stream(spark, tables_dir, "resource_updates.parquet")
     query = start_incremental_export(changes, f"{base}/batches", f"{base}/checkpoint", since, until)
@@ -98,18 +102,18 @@ def stream_incremental_export(spark: SparkSession, tables_dir: str, since=WINDOW
     return published_triples(spark, f"{base}/batches")
 
 
-# Reference SQL (DuckDB): the DCAT graph of the upserts in the default window.
-def _incremental_sql() -> str:
+# Reference SQL (DuckDB): the DCAT graph of the named upserts, open or windowed.
+def _incremental_sql(since=None, until=None) -> str:
     from graphloom.plans.dcat import DCAT_GRAPH_SQL
 
-    since = WINDOW_SINCE.strftime("%Y-%m-%d %H:%M:%S+00")
-    until = WINDOW_UNTIL.strftime("%Y-%m-%d %H:%M:%S+00")
-    changes = (
-        "(SELECT resource_id AS id, name, description, website FROM resource_updates "
-        f"WHERE change_type = 'upsert' AND name IS NOT NULL "
-        f"AND mg_updatedOn >= TIMESTAMPTZ '{since}' AND mg_updatedOn < TIMESTAMPTZ '{until}') AS changes"
-    )
+    cond = "change_type = 'upsert' AND name IS NOT NULL"
+    if since is not None:
+        cond += f" AND mg_updatedOn >= TIMESTAMPTZ '{since.strftime('%Y-%m-%d %H:%M:%S+00')}'"
+    if until is not None:
+        cond += f" AND mg_updatedOn < TIMESTAMPTZ '{until.strftime('%Y-%m-%d %H:%M:%S+00')}'"
+    changes = f"(SELECT resource_id AS id, name, description, website FROM resource_updates WHERE {cond}) AS changes"
     return DCAT_GRAPH_SQL.replace("FROM resources", f"FROM {changes}")
 
 
 INCREMENTAL_EXPORT_SQL = _incremental_sql()
+INCREMENTAL_EXPORT_IN_WINDOW_SQL = _incremental_sql(WINDOW_SINCE, WINDOW_UNTIL)

@@ -8,7 +8,8 @@ Spark's range-partitioned ``orderBy``, so part files in name order are the
 table in order, and the header is a row that sorts first, written once.
 
 JSON rows: documents ``{"rows": [...]}`` whose objects have sorted keys and
-omit NULL values.  Rows are hashed into ``docs`` shards; one window per
+omit NULL values, about :data:`ROWS_PER_DOCUMENT` rows each unless ``docs``
+says how many.  Rows are hashed into the document shards; one window per
 shard places the commas, so no document is ever collected into one row.
 """
 
@@ -20,7 +21,9 @@ from pyspark.sql import types as T
 
 CSV_RECORD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",\r\n]*+))*+\r\n'
 # Records per CSV part file, so a file can be read back whole.
-CSV_RECORDS_PER_FILE = 1_000_000
+CSV_RECORDS_PER_FILE = 100_000
+# Default size of a JSON rows document: the number of documents grows with the rows.
+ROWS_PER_DOCUMENT = 100_000
 
 
 def csv_cell(c: Column) -> Column:
@@ -81,7 +84,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 def json_rows_lines(rows: DataFrame, docs: int | None = None) -> DataFrame:
     """``(shard, line)`` rows; one shard's lines in order are one ``{"rows": [...]}`` document."""
     cols = sorted(rows.columns)
-    n = docs or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = docs or max(1, -(-rows.count() // ROWS_PER_DOCUMENT))
     obj = F.to_json(F.struct(*[F.col(c) for c in cols]))
     t = rows.select(obj.alias("obj")).withColumn("shard", F.pmod(F.xxhash64("obj"), F.lit(n)))
     w = Window.partitionBy("shard").orderBy("obj")

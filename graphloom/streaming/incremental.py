@@ -7,18 +7,21 @@ until`` and a name is published as a DCAT dataset, ``resource_id`` being
 the record id; deletes publish nothing and earlier triples are not
 retracted (use the record-level change apply for current state).
 
-Each micro-batch writes its triples to its own folder ``batch=<id>``,
-overwriting that folder, and the checkpoint records which files each batch
-read before the batch runs.  A restart therefore re-runs an unfinished
-batch over exactly the same rows into the same folder: nothing is lost and
-nothing is written twice.  The job is stateless, so late or redelivered
-changes need no watermark; they add the triples they describe, and readers
-take the distinct union of all batch folders.
+Each micro-batch writes its triples under its own folder ``batch=<id>``,
+in a new ``attempt=<uuid>`` folder per attempt, and the checkpoint records
+which files each batch read before the batch runs.  A restart therefore
+re-runs an unfinished batch over exactly the same rows: an attempt that
+failed part way never became visible (Spark's commit protocol), and a
+finished one that is repeated holds the same triples, which the distinct
+union of all folders counts once.  Nothing is lost, nothing counts twice,
+and no earlier output is deleted.  The job is stateless, so late or
+redelivered changes need no watermark; they add the triples they describe.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +77,8 @@ def start_incremental_export(changes: DataFrame, out_dir: str, checkpoint_dir: s
     records = published_changes(changes, since, until)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_ntriples(dcat_graph(batch), f"{out_dir.rstrip('/')}/batch={batch_id}", mode="overwrite")
+        attempt = uuid.uuid4().hex
+        write_ntriples(dcat_graph(batch), f"{out_dir.rstrip('/')}/batch={batch_id}/attempt={attempt}")
 
     writer = records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     if processing_time:

@@ -184,3 +184,82 @@ def literal_facts(triples: DataFrame, pred: str) -> DataFrame:
 
 def triple_columns(df: DataFrame) -> DataFrame:
     return df.select(*TRIPLE_COLUMNS)
+
+
+# ---------------------------------------------------------------- literal values and solution order
+
+NUMERIC_TYPES = tuple(
+    V.XSD + t
+    for t in ("integer", "decimal", "double", "float", "long", "int", "short", "byte", "nonNegativeInteger",
+              "positiveInteger", "negativeInteger", "nonPositiveInteger", "unsignedLong", "unsignedInt")
+)
+
+
+def numeric_value(value: Column, datatype: Column) -> Column:
+    """The number a numeric literal stands for (a double); NULL for other terms or bad text."""
+    ok = datatype.isin(*NUMERIC_TYPES) & value.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(ok, F.trim(value).try_cast("double"))
+
+
+def date_value(value: Column, datatype: Column) -> Column:
+    """The instant of an ``xsd:date`` or ``xsd:dateTime`` literal; NULL otherwise."""
+    return (
+        F.when(datatype == V.XSD_DATE, F.try_to_timestamp(value, F.lit("yyyy-MM-dd")))
+        .when(datatype == V.XSD_DATETIME, F.try_to_timestamp(value))
+    )
+
+
+def order_key(prefix: str = "o", kind: str | None = None) -> list[Column]:
+    """Sort columns for one variable in SPARQL order.
+
+    Unbound first, then blank nodes, IRIs and literals; numeric literals by
+    value before other literals, which sort by text, then datatype and tag.
+    ``prefix`` names the term columns (``o``, ``o_kind``, ``o_datatype``,
+    ``o_lang`` by default).
+    """
+    value = F.col(prefix)
+    k = F.col(kind or f"{prefix}_kind")
+    dt = F.col(f"{prefix}_datatype")
+    lang = F.col(f"{prefix}_lang")
+    rank = F.when(value.isNull(), 0).when(k == "bnode", 1).when(k == "iri", 2).otherwise(3)
+    num = numeric_value(value, dt)
+    return [rank, F.when(num.isNull(), 1).otherwise(0), num, value, dt, lang]
+
+
+def ordered_slice(solutions: DataFrame, keys: list[Column], offset: int = 0, limit: int = 0,
+                  distinct: bool = True) -> DataFrame:
+    """``DISTINCT``, ``ORDER BY``, ``OFFSET`` and ``LIMIT`` over a solution table (``limit <= 0``: all).
+
+    With a limit Spark keeps a bounded top-k per task; without one the sort is
+    range-partitioned, so no task holds every row.
+    """
+    out = solutions.distinct() if distinct else solutions
+    out = out.orderBy(*keys)
+    if offset > 0:
+        out = out.offset(offset)
+    if limit and limit > 0:
+        out = out.limit(limit)
+    return out
+
+
+def compare_literals(triples: DataFrame, pred: str, op: str, other) -> DataFrame:
+    """Subjects and objects of ``pred`` whose literal compares to ``other`` by value.
+
+    Numbers compare as numbers and dates as instants, so ``"10"^^xsd:integer
+    > 9`` holds where a text comparison would fail; other literals compare as
+    text.  A value that cannot be read as its datatype matches nothing.
+    """
+    t = with_predicate(triples, pred).where(F.col("o_kind") == "literal")
+    num = numeric_value(F.col("o"), F.col("o_datatype"))
+    when = date_value(F.col("o"), F.col("o_datatype"))
+    if isinstance(other, (int, float)):
+        left, right = num, F.lit(float(other))
+    elif hasattr(other, "year"):
+        left, right = when, F.lit(other).cast("timestamp")
+    else:
+        left, right = F.col("o"), F.lit(str(other))
+    ops = {"<": left < right, "<=": left <= right, ">": left > right, ">=": left >= right,
+           "=": left == right, "!=": left != right}
+    if op not in ops:
+        raise ValueError(f"unknown comparison {op!r}")
+    return t.where(ops[op]).select("s", "o", "o_datatype")

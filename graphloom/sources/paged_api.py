@@ -46,7 +46,8 @@ def http_transport(url: str, query: str, variables: dict, options: dict) -> dict
         return json.loads(resp.read().decode("utf-8"))
 
 
-def _resolve(spec: str | None):
+def resolve_transport(spec: str | None):
+    """The transport a ``module:function`` name points at; the HTTP one when none is named."""
     if not spec:
         return http_transport
     module, _, name = spec.partition(":")
@@ -91,7 +92,7 @@ class PagedApiReader(DataSourceReader):
         return [PageStripe(i, self.parallelism) for i in range(self.parallelism)]
 
     def read(self, partition: PageStripe):
-        fetch = self.transport or _resolve(self.options.get("transport"))
+        fetch = self.transport or resolve_transport(self.options.get("transport"))
         page = partition.first
         while True:
             start = page * self.page_size

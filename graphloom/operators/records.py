@@ -81,7 +81,8 @@ def ranked_page(rows: DataFrame, order: list[str], offset: int = 0, limit: int =
     )
     starts = sizes.select("_part", "_first", before.alias("_before"))
     rank = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long")
-    out = srt.join(F.broadcast(starts), "_part").select(rank.alias("rank"), *cols)
+    # One row per partition: adaptive execution broadcasts it once its measured size allows.
+    out = srt.join(starts, "_part").select(rank.alias("rank"), *cols)
     return out.where(F.col("rank") > offset)
 
 

@@ -59,7 +59,9 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     A record may hold line breaks inside quotes, so files are read whole and
     cut into records by the CSV grammar; the line numbers continue across
-    files through a running sum of per-file counts (one small row per file).
+    files through a running sum of per-file counts (one small row per file,
+    joined back without a hint: adaptive execution broadcasts it when its
+    measured size allows).
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
@@ -72,7 +74,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
         (F.sum("n").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
     ).fillna(0, ["before"])
     return (
-        recs.join(F.broadcast(offsets), "path")
+        recs.join(offsets, "path")
         .select("before", F.posexplode("recs").alias("pos", "rec"))
         .select(
             (F.col("before") + F.col("pos") + 1).cast("long").alias("line_no"),

@@ -31,7 +31,7 @@ def dataset_records(records: DataFrame) -> DataFrame:
     return E.dataset_records(E.with_subject(records))
 
 
-def dataset_nodes(ds: DataFrame) -> DataFrame:
+def dataset_nodes(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
     """``schema:Dataset`` with name, identifier, description, url and keywords."""
     return emit(
         ds,
@@ -46,10 +46,11 @@ def dataset_nodes(ds: DataFrame) -> DataFrame:
             F.coalesce(F.transform(F.col("keywords"), lambda k: triple(_s(), S + "keywords", literal(k))),
                        F.array().cast("array<struct<s:string,p:string,o:string,o_kind:string,o_datatype:string,o_lang:string>>")),
         ],
+        distinct=distinct,
     )
 
 
-def contact_points(ds: DataFrame) -> DataFrame:
+def contact_points(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
     """One contact point per (dataset, e-mail), named by the greatest contact name."""
     emails = E.values(
         ds,
@@ -73,6 +74,7 @@ def contact_points(ds: DataFrame) -> DataFrame:
                 triple(c, S + "name", literal(F.col("n"))),
             )
         ],
+        distinct=distinct,
     )
 
 
@@ -142,7 +144,9 @@ def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = H
         ],
         distinct=False,
     )
-    parts = [head, dataset_nodes(ds), about, conditions, publishers, downloads, contact_points(ds)]
+    # Parts may repeat triples; the one distinct over the union removes them all.
+    parts = [head, dataset_nodes(ds, distinct=False), about, conditions, publishers, downloads,
+             contact_points(ds, distinct=False)]
     out = parts[0].select(*TRIPLE_COLUMNS)
     for p in parts[1:]:
         out = out.unionByName(p.select(*TRIPLE_COLUMNS))

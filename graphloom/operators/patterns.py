@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from graphloom import vocab as V
 from graphloom.functions.terms import TRIPLE_COLUMNS, strip_ws
 from graphloom.operators.closure import transitive_closure
+from graphloom.session import ensure_checkpoint_dir
 
 SUBCLASS = V.RDFS + "subClassOf"
 SUBPROPERTY = V.RDFS + "subPropertyOf"
@@ -45,6 +46,17 @@ def instances(triples: DataFrame, cls: str) -> DataFrame:
     return with_predicate(triples, V.RDF_TYPE).where(F.col("o") == cls).select("s").distinct()
 
 
+def narrowed(triples: DataFrame, predicates) -> DataFrame:
+    """The triples of ``predicates`` only, computed once and checkpointed.
+
+    A pattern that reads several predicates would otherwise scan and parse
+    its source once per predicate (each branch pushes its own filter down);
+    this reads the source once and gives every branch the small copy.
+    """
+    ensure_checkpoint_dir(triples.sparkSession)
+    return triples.where(F.col("p").isin(*predicates)).select(*TRIPLE_COLUMNS).checkpoint()
+
+
 def subclass_pairs(triples: DataFrame) -> DataFrame:
     """Reflexive-transitive ``rdfs:subClassOf`` pairs (sub, sup) stated in the graph.
 
@@ -94,6 +106,8 @@ def dataset_solutions(triples: DataFrame, dataset_class: str = V.DCAT + "Dataset
     not at all, and yields one solution per contact node).  Every join is on
     the dataset subject.
     """
+    triples = narrowed(triples, [V.RDF_TYPE, V.DCT + "title", V.DCT + "description", V.FOAF + "homepage",
+                                 V.DCAT + "contactPoint", V.VCARD + "hasEmail"])
     ds = instances(triples, dataset_class).withColumnRenamed("s", "d")
     titles = with_predicate(triples, V.DCT + "title").select(F.col("s").alias("d"), F.col("o").alias("name"))
     descs = with_predicate(triples, V.DCT + "description").select(
@@ -151,6 +165,7 @@ def ingest_rows(solutions: DataFrame, id_prefix: str = "import-") -> DataFrame:
 def datasets_without(triples: DataFrame, required: str = V.DCT + "title", missing: str = V.DCT + "description",
                      cls: str = V.DCAT + "Dataset") -> DataFrame:
     """Subjects typed ``cls`` with a ``required`` value and no ``missing`` value at all."""
+    triples = narrowed(triples, [V.RDF_TYPE, required, missing])
     ds = instances(triples, cls)
     has_req = with_predicate(triples, required).select("s")
     has_missing = with_predicate(triples, missing).select("s")
@@ -159,6 +174,7 @@ def datasets_without(triples: DataFrame, required: str = V.DCT + "title", missin
 
 def variable_union(triples: DataFrame, cls: str, columns: dict[str, str]) -> DataFrame:
     """Bag union of one pattern per predicate, each binding its own column (others NULL)."""
+    triples = narrowed(triples, [V.RDF_TYPE, *columns.values()])
     ds = instances(triples, cls)
     parts = []
     for name, pred in columns.items():

@@ -31,7 +31,7 @@ from graphloom.operators.rules import (
     check_rules,
 )
 from graphloom.plans.graph import dump_graph
-from graphloom.session import fresh_dir, read_table
+from graphloom.session import ensure_checkpoint_dir, fresh_dir, read_table
 from graphloom.sinks.rdf import write_rdf
 from graphloom.sources.documents import read_rdf
 
@@ -97,8 +97,14 @@ RULE_REPORT_COLUMNS = ["rule", "outcome", "focus", "path", "value", "severity",
 
 def rule_report(graph: DataFrame, triple_rules: Sequence[TripleRule],
                 constraint_rules: Sequence[ConstraintRule]) -> DataFrame:
-    """Triples the rules add (outcome ``added``) and what the constraint rules find, on the closed graph."""
-    added = added_by_rules(graph, triple_rules).persist(StorageLevel.MEMORY_AND_DISK)
+    """Triples the rules add (outcome ``added``) and what the constraint rules find, on the closed graph.
+
+    Rules may read any predicate, so the whole graph is computed once and
+    checkpointed before the rules and checks read it several times.
+    """
+    ensure_checkpoint_dir(graph.sparkSession)
+    graph = graph.select(*TRIPLE_COLUMNS).checkpoint()
+    added = added_by_rules(graph, triple_rules).checkpoint()
     closed = graph.select(*TRIPLE_COLUMNS).unionByName(added)
     # Name the rule that derives each added triple (a triple may come from several).
     named = None

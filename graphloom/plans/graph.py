@@ -154,7 +154,7 @@ def rdfs_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ordered_titles_slice(spark: SparkSession, tables_dir: str, offset: int = TITLE_OFFSET,
                          limit: int = TITLE_LIMIT) -> DataFrame:
     """A page of the distinct (dataset, title) pairs in title order."""
-    g = dump_graph(spark, tables_dir)
+    g = PT.narrowed(dump_graph(spark, tables_dir), [V.RDF_TYPE, V.DCT + "title"])
     pairs = PT.with_predicate(g, V.DCT + "title").where(F.col("o_kind") == "literal").join(
         PT.instances(g, DATASET), "s", "left_semi"
     ).select("s", F.col("o").alias("title")).distinct()

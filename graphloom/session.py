@@ -34,7 +34,12 @@ def shared_dir(spark: SparkSession) -> str:
         # In local mode every executor thread shares this machine's disk, so a
         # new local folder is a shared folder; a cluster must name its own.
         path = tempfile.mkdtemp(prefix="graphloom-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        try:
+            spark.conf.set("spark.checkpoint.dir", path)
+        except Exception:
+            # Some deployments refuse core settings at run time; the
+            # SparkContext's checkpoint folder then carries the choice.
+            spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -48,6 +48,7 @@ def test_dcat_ap_table_has_the_published_counts():
 
 
 def test_dcat_ap_finds_planted_violations(spark):
+    # A catalogue made up for the test, with one planted violation per marked line.
     cat, ds, dist, rec, series = (EX + x for x in ("cat", "ds", "dist", "rec", "series"))
     graph = _g(spark, [
         _iri(cat, V.RDF_TYPE, V.DCAT + "Catalog"),
@@ -171,6 +172,7 @@ def test_export_profile_refuses_a_graph_that_breaks_its_shapes(spark):
 
 
 def test_stream_restarts_without_loss_or_repeats(spark):
+    # A change feed made up for the test, landed in two loads.
     feed = tempfile.mkdtemp(prefix="graphloom-feed-")
     base = tempfile.mkdtemp(prefix="graphloom-stream-")
     t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)

@@ -13,7 +13,7 @@ from graphloom.sources.turtle import RdfSyntaxError, parse_turtle
 EX = "http://example.org/"
 S = V.XSD_STRING
 
-# One small catalogue graph in three syntaxes.  Text with a line break,
+# One small catalogue graph in three syntaxes, made up for the test.  Text with a line break,
 # quotes, a backslash and non-Latin letters, a language tag, a typed value,
 # an IRI, and a blank contact node.
 TURTLE = r'''@prefix dcat: <http://www.w3.org/ns/dcat#> .
@@ -99,6 +99,7 @@ def test_turtle_collections_numbers_and_anonymous_subjects():
     assert ("http://e/a", "http://e/b", "x", "literal", S, "") in got
 
 
+# Deliberately broken documents, made up for the test: truncated, undeclared, remote, DTD.
 @pytest.mark.parametrize(
     "parser, text",
     [
@@ -116,6 +117,7 @@ def test_broken_documents_raise(parser, text):
 
 
 def test_document_triples_scope_blank_nodes_and_reject_broken(spark):
+    # Uploads made up for the test, some deliberately broken or misnamed.
     docs = spark.createDataFrame(
         [
             ("a.ttl", '@prefix : <http://e/> . _:shared :p "1" .'),

@@ -18,7 +18,7 @@ from graphloom.sources.documents import read_rdf
 EX = "http://example.org/"
 S = V.XSD_STRING
 
-# Awkward but valid terms: line breaks, CR, quotes, backslashes, markup
+# Made up for the test: awkward but valid terms with line breaks, CR, quotes, backslashes, markup
 # characters, non-Latin text, tags, typed values, a foreign predicate
 # namespace, and blank nodes in both positions.
 TRIPLES = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions import sqlparts as P
-from graphloom.functions.terms import checked_iri, emit, is_valid_iri, literal, iri, one, triple
+from graphloom.functions.terms import checked_iri, emit, is_valid_iri, literal, iri, triple
 from graphloom.operators.subjects import record_subject
 from graphloom.session import read_table
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphloom.plans.dcat import dcat_graph
 from graphloom.session import fresh_dir, read_table

@@ -10,7 +10,6 @@ import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions.terms import TRIPLE_COLUMNS

@@ -136,3 +136,32 @@ def test_unknown_export_format_fails_before_writing():
     assert normalise_formats(["Turtle", "nt", "json-ld"]) == ["ttl", "nt", "jsonld"]
     with pytest.raises(ValueError):
         normalise_formats(["nt", "yaml"])
+
+
+@pytest.mark.parametrize("syntax", ["turtle", "jsonld", "rdfxml"])
+def test_linked_blank_nodes_share_one_document(spark, syntax):
+    # A made-up chain of blank nodes (a -> b -> c) under many datasets, written as several documents.
+    rows = []
+    for i in range(12):
+        d, a, b, c = f"{EX}d/{i}", f"_:a{i}", f"_:b{i}", f"_:c{i}"
+        rows += [
+            (d, V.DCAT + "contactPoint", a, "bnode", "", ""),
+            (a, V.VCARD + "hasAddress", b, "bnode", "", ""),
+            (b, V.VCARD + "locality", f"town {i}", "literal", S, ""),
+            (b, V.VCARD + "geo", c, "bnode", "", ""),
+            (c, V.VCARD + "note", f"point {i}", "literal", S, ""),
+        ]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRIPLE_COLUMNS))
+    out = tempfile.mkdtemp(prefix="graphloom-sink-") + "/out"
+    RS.write_documents(df, out, syntax, docs=5)
+    back = [tuple(r) for r in read_rdf(spark, out, syntax).select(*TRIPLE_COLUMNS).collect()]
+    assert len(back) == len(rows)
+    # Every chain is still connected: each dataset reaches its own town and point.
+    by_s = {}
+    for s, p, o, *_ in back:
+        by_s.setdefault(s, {})[p] = o
+    for i in range(12):
+        a = by_s[f"{EX}d/{i}"][V.DCAT + "contactPoint"]
+        b = by_s[a][V.VCARD + "hasAddress"]
+        assert by_s[b][V.VCARD + "locality"] == f"town {i}"
+        assert by_s[by_s[b][V.VCARD + "geo"]][V.VCARD + "note"] == f"point {i}"

@@ -209,3 +209,23 @@ def test_stream_restarts_without_loss_or_repeats(spark):
     )
     assert got == {tuple(r) for r in dcat_graph(records).collect()}
     assert first < got
+
+
+def test_health_graph_audit_matches_a_count_in_python(spark, sf0001):
+    from graphloom.plans.health import export_health_graph
+
+    graph = export_health_graph(spark, sf0001).collect()
+    datasets = {t.s for t in graph if t.p == V.RDF_TYPE and t.o == V.DCAT + "Dataset"}
+    publishers, described = {}, set()
+    for t in graph:
+        if t.s in datasets and t.p == V.DCT + "publisher":
+            publishers.setdefault(t.s, set()).add((t.o, t.o_kind, t.o_datatype, t.o_lang))
+        if t.s in datasets and t.p == V.DCT + "description":
+            described.add(t.s)
+    report = AP.validate_health_dcat_ap(spark, sf0001).collect()
+    too_many = {r.focus for r in report if r.path == V.DCT + "publisher" and r.component == "MaxCount"}
+    missing = {r.focus for r in report if r.path == V.DCT + "description" and r.component == "MinCount"
+               and r.shape == "Dataset_Shape"}
+    assert too_many and missing
+    assert too_many == {d for d, ps in publishers.items() if len(ps) > 1}
+    assert missing == datasets - described

@@ -1,0 +1,34 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from graphloom.llm.storage import saved
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map every node of ``edges`` (``a``, ``b``) to the smallest node it reaches.
+
+    Each round links every node's larger neighbours to its smallest one, then
+    its smaller neighbours likewise, until every component is a star.  The
+    number of rounds grows with the logarithm of the longest path.  Minima
+    are combined before each shuffle, and each round is written to the shared
+    folder.  Loops and repeated edges change nothing; no edges give no rows.
+    """
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = saved(links.distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = saved(large, "links")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = saved(small.union(least.select("a", "m")).distinct(), "links")

@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from graphloom.session import fresh_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no more than
+    the tasks it was running, and nothing upstream is computed twice.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -120,3 +120,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Only the ids of dropped documents meet the table again, so its texts move
+    only if there are many of them.  Rows without an id all stay.  Of rows
+    that repeat an id, one stays.
+    """
+    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle, distance)
+    counted = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    marked = saved(counted.where("rows > 1 or doc_id <> component_id"), "near-duplicates")
+    repeated = marked.where("doc_id = component_id").select("doc_id")
+    single = docs.join(marked.select("doc_id"), "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*[F.col(c) for c in docs.columns])
+    one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row"))
+    return single.unionByName(one.select("row.*"))

@@ -17,7 +17,7 @@ from graphloom.session import read_table
 GEAR = np.random.default_rng(7).integers(1 << 32, size=256, dtype=np.uint32)
 
 
-def chunk_ends(data: bytes, mean_bits: int = 5, least: int = 8, most: int = 512) -> np.ndarray:
+def chunk_ends(data: bytes, mean_bits: int = 5, least: int = 8, most: int = 160) -> np.ndarray:
     """Where a gear rolling hash of the last 32 bytes cuts ``data``.
 
     A cut depends on the bytes just before it alone, so an insertion moves
@@ -88,7 +88,6 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     place = Window.partitionBy("doc_id").orderBy("number")
     return (
         chunks.join(saved(shared, "shared-chunks"), "digest")
-        .dropDuplicates(["doc_id", "number", "digest"])
         .withColumn("run", F.col("number") - F.dense_rank().over(place))
         .groupBy("doc_id", "run")
         .agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.llm.storage import saved
@@ -13,7 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_SOURCES = 50_000
 
 
-def word_count(text) -> F.Column:
+def word_count(text: Column) -> Column:
     """Number of words in a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
@@ -52,44 +52,62 @@ def source_targets(sources: DataFrame, max_repeats: float = 3.0) -> DataFrame:
     return sources.withColumn("target", F.least(cap, F.lit(level) * F.col("weight")))
 
 
-def mix_sources(docs: DataFrame, weigh=cycled_weights, max_repeats: float = 3.0, seed: int = 17) -> DataFrame:
+def copies(rate: Column, seed: Column) -> Column:
+    """floor(rate), plus one with a probability equal to the fraction, drawn from a hash of the id."""
+    draw = F.pmod(F.xxhash64(seed, F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+
+
+def mix_sources(docs: DataFrame, weigh=cycled_weights, max_repeats: float = 3.0, seeds: int = 16) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to every document.
 
     ``docs`` has ``doc_id``, ``source`` and ``size``.  A source's repetition
     rate is its target over its size.  A document gets floor(rate) copies, and
-    one more with a probability equal to the fraction, drawn from a hash of
-    its id, so that reruns agree.  ``weigh`` adds ``weight`` to a table with
-    one row per source.
+    one more with a probability equal to the fraction, drawn from a seeded
+    hash of its id, so that reruns agree.  Each source uses the one of
+    ``seeds`` seeds whose draws come nearest to its target.  ``weigh`` adds
+    ``weight`` to a table with one row per source.
 
     Null sources form one source.  Documents of a source without words get no
     copies.  Rows that share an id share a draw.  Columns named as the added
     ones are replaced; others pass through.
     """
-    sizes = docs.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
-    targets = source_targets(saved(weigh(sizes), "source-sizes"), max_repeats)
-    rates = saved(
+    sizes = saved(docs.select("doc_id", "source", "size"), "sizes")
+    sources = sizes.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
+    targets = source_targets(saved(weigh(sources), "source-sizes"), max_repeats)
+    rates = small_if_few(
         targets.select(
             F.col("source").alias("_mix_source"),
             F.col("source_size").alias("_mix_size"),
             F.col("target").alias("_mix_target"),
             F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("_mix_rate"),
-        ),
-        "source-rates",
+        )
     )
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    whole = F.floor("_mix_rate")
-    copies = (whole + (draw < F.col("_mix_rate") - whole).cast("long")).cast("long")
+    misses = [
+        F.struct(
+            F.abs(F.sum(F.col("size") * copies(F.col("_mix_rate"), F.lit(seed))) - F.first("_mix_target")).alias("miss"),
+            F.lit(seed).alias("seed"),
+        )
+        for seed in range(seeds)
+    ]
+    same = F.col("source").eqNullSafe(F.col("_mix_source"))
+    drawn = sizes.join(rates, same).groupBy("_mix_source", "_mix_size", "_mix_target", "_mix_rate")
+    rates = small_if_few(drawn.agg(F.array_min(F.array(*misses))["seed"].alias("_mix_seed")))
     kept = [F.col(c) for c in docs.columns if c not in ("source_size", "target", "copies")]
     return docs.join(rates, docs["source"].eqNullSafe(F.col("_mix_source"))).select(
         *kept,
         F.col("_mix_size").cast("long").alias("source_size"),
         F.col("_mix_target").alias("target"),
-        copies.alias("copies"),
+        copies(F.col("_mix_rate"), F.col("_mix_seed")).alias("copies"),
     )
 
 
+def small_if_few(rates: DataFrame) -> DataFrame:
+    """Write a table with one row per source; broadcast it only if it is small."""
+    rates = saved(rates, "source-rates")
+    return F.broadcast(rates) if rates.count() <= BROADCAST_SOURCES else rates
+
+
 def repeated(mixed: DataFrame) -> DataFrame:
     """Emit each document as often as its ``copies`` say, numbered from 1 in ``copy``."""
     numbered = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))

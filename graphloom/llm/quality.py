@@ -18,10 +18,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SPACES = " \t\n\r\x0b\x0c"
 # What the rules compare, and the least a text may reach before it counts as unusual.
 RATIOS = {
-    "symbols_per_char": (F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)), 0.05),
-    "repeats_per_word": (F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)), 0.2),
-    "dup_lines_per_word": (F.col("n_dup_lines") / F.greatest(F.col("n_words"), F.lit(1)), 0.02),
-    "chars_per_word": (F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)), 12.0),
+    "symbols_per_char": ("n_symbols / greatest(word_chars, 1)", 0.05),
+    "repeats_per_word": ("n_repeat_words / greatest(n_words, 1)", 0.2),
+    "dup_lines_per_word": ("n_dup_lines / greatest(n_words, 1)", 0.02),
+    "chars_per_word": ("word_chars / greatest(n_words, 1)", 12.0),
 }
 
 
@@ -75,7 +75,7 @@ def thresholds(measured: DataFrame, least_rows: int = 300) -> DataFrame:
     """
     sketches = saved(
         measured.groupBy("lang", "source").agg(
-            F.count("*").alias("rows"), *[F.kll_sketch_agg_double(ratio).alias(name) for name, (ratio, _) in RATIOS.items()]
+            F.count("*").alias("rows"), *[F.kll_sketch_agg_double(F.expr(ratio)).alias(name) for name, (ratio, _) in RATIOS.items()]
         ),
         "quality-sketches",
     )
@@ -120,7 +120,7 @@ def judged(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     usual = F.lit(True)
     for name, (ratio, _) in RATIOS.items():
-        usual = usual & (ratio <= F.col(f"most_{name}"))
+        usual = usual & (F.expr(ratio) <= F.col(f"most_{name}"))
     groups = saved(thresholds(measured), "quality-thresholds")
     same = measured["lang"].eqNullSafe(groups["group_lang"]) & measured["source"].eqNullSafe(groups["group_source"])
     return measured.join(groups, same).select(

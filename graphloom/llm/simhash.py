@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm.components import connected_components
@@ -42,7 +42,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(text: F.Column, shingle: int = 3) -> F.Column:
+def fingerprints(text: Column, shingle: int = 3) -> Column:
     """The SimHash of a text column as a signed 64-bit integer."""
 
     @F.pandas_udf("long")

@@ -168,7 +168,7 @@ def train_toxicity(labelled: DataFrame, most_terms: int = 1000) -> ToxicityModel
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fired = [model.fired(t or "") for t in batch["text"]]
+            fired = pd.Series([model.fired(t or "") for t in batch["text"]], batch.index, dtype=object)
             yield pd.DataFrame({"toxic": batch["toxic"], "fired": fired})
 
     cast = labelled.mapInPandas(vote, "toxic int, fired array<int>").collect() if terms else []

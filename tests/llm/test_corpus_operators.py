@@ -221,10 +221,10 @@ def test_repeated_passages_resist_shifts(spark):
 
 
 def test_personal_data_matches_plain_patterns(spark):
-    texts = ["a.b@c.org_d@e.f @x a@b", "1.2.3.4 999.1.1.1 4111 1111 1111 1111, +49 (30) 123-4567 or 4111111111111112"]
+    texts = ["a.b@c.org_d@e.f @x a@b", "1.2.3.4 999.1.1.1 x 4111 1111 1111 1111, +49 (30) 123-4567 or 4111111111111112"]
     rows = personal.with_personal_data(table(spark, texts), personal.PersonalDataFinder()).orderBy("doc_id").select("personal.*").collect()
     assert rows[0].spans == "email:0:9,email:9:15"
-    assert rows[1].spans == "ip:0:7,card:18:37,phone:39:56"
+    assert rows[1].spans == "ip:0:7,card:20:39,phone:41:58"
 
 
 def test_tool_calls_link_in_order(spark):

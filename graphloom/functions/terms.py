@@ -32,7 +32,7 @@ _TRIM_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 # An IRI here is a scheme followed by text without white space, control
 # characters or any of <>"{}|\^`.
-VALID_IRI_PATTERN = r'(?U)^[A-Za-z][A-Za-z0-9+.\-]*:[^\s\p{Cntrl}<>"{}|\\^`]*$'
+VALID_IRI_PATTERN = r'(?U)^[A-Za-z][A-Za-z0-9+.\-]*:[^\s\p{Cntrl}<>"{}|\\^`]*\z'
 
 
 def _c(x) -> Column:

@@ -25,7 +25,8 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
     """All pairs (a, b) with b reachable from a by one or more edges, with the fewest edges.
 
     ``edges`` holds (src, dst) rows; NULL ends are ignored and repeats count
-    once.  A node on a cycle is reachable from itself.
+    once.  A node on a cycle is reachable from itself.  Paths longer than
+    ``max_rounds`` edges raise an error instead of being cut short.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -41,7 +42,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
     reached = e.select("a", "b", F.lit(1).alias("depth"))
     frontier = reached
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         cand = (
             frontier.join(step, frontier["b"] == step["mid"])
@@ -53,6 +54,8 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
         ).checkpoint()
         if new.isEmpty():
             break
+        if depth > max_rounds:
+            raise RuntimeError(f"the closure is not complete after {max_rounds} rounds")
         reached = reached.unionByName(new)
         if depth % 8 == 0:
             reached = reached.checkpoint()

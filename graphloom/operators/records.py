@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphloom.session import ensure_checkpoint_dir
+
 
 def _ts(value) -> Column:
     if isinstance(value, Column):
@@ -69,12 +71,13 @@ def ranked_page(rows: DataFrame, order: list[str], offset: int = 0, limit: int =
     # Range-partition and sort, then number: the position inside a partition
     # comes from the generated id, and the rows of earlier partitions from a
     # running sum over per-partition counts (one small row per partition).
-    # Equal keys share a partition, so the counts do not depend on how ties
-    # are ordered.
+    # The counts and the rows must come from one sort, since a second one may
+    # cut the partitions elsewhere, so the sorted rows are checkpointed.
     cols = rows.columns
+    ensure_checkpoint_dir(rows.sparkSession)
     srt = rows.orderBy(*ordering).select(
         *cols, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
-    )
+    ).checkpoint()
     sizes = srt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -160,7 +163,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     Only the hash and the columns a caller selects afterwards need to travel
     through the shuffle, not every nested column of the record.
     """
-    return records.withColumn("_row", F.sha2(F.to_json(F.struct(*records.columns)), 256))
+    # By default JSON times stop at milliseconds, which would merge different records.
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return records.withColumn("_row", F.sha2(F.to_json(F.struct(*records.columns), exact), 256))
 
 
 def publisher_summary(records: DataFrame, min_ids: int = 2) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions import sqlparts as P
+from graphloom.functions.terms import strip_ws
 from graphloom.operators import records as R
 from graphloom.operators.closure import transitive_closure
 from graphloom.operators.subjects import record_subject
@@ -229,3 +230,28 @@ WHERE id NOT IN (SELECT resource_id FROM w)
 UNION ALL
 SELECT resource_id, name, description, website, contactEmail, mg_updatedOn FROM w WHERE change_type <> 'delete'
 """
+
+
+def record_report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Study length, decade, update month, e-mail domain and description hash of each record with an id."""
+    address = F.split_part(F.split_part(F.col("contactEmail"), F.lit(","), F.lit(1)), F.lit(";"), F.lit(1))
+    domain = F.when(address.contains("@"), F.lower(strip_ws(F.regexp_extract(address, r"(?s)@(.*)\z", 1))))
+    return read_table(spark, tables_dir, "resources").where("id is not null").select(
+        "id",
+        (F.col("endYear") - F.col("startYear")).alias("study_years"),
+        (F.col("startYear") - F.pmod(F.col("startYear"), F.lit(10))).alias("decade"),
+        F.year("mg_updatedOn").alias("updated_year"),
+        F.month("mg_updatedOn").alias("updated_month"),
+        domain.alias("email_domain"),
+        F.sha2("description", 256).alias("description_sha256"),
+    )
+
+
+REPORT_COLUMNS_SQL = f"""
+SELECT id, endYear - startYear AS study_years, startYear - ((startYear % 10) + 10) % 10 AS decade,
+  CAST(year(timezone('UTC', mg_updatedOn)) AS INTEGER) AS updated_year,
+  CAST(month(timezone('UTC', mg_updatedOn)) AS INTEGER) AS updated_month,
+  CASE WHEN contains(e, '@') THEN lower({P.strip("e[strpos(e, '@') + 1:]")}) END AS email_domain,
+  sha256(description) AS description_sha256
+FROM (SELECT *, split_part(split_part(contactEmail, ',', 1), ';', 1) AS e FROM resources) WHERE id IS NOT NULL
+"""

@@ -74,7 +74,7 @@ def _parse_documents(batches):
             try:
                 triples = PARSERS[fmt](text, base)
             except (RdfSyntaxError, ValueError, RecursionError, KeyError, IndexError, TypeError) as exc:
-                rows.append((doc, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:300]))
+                rows.append((doc, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
                 continue
             rows.extend((doc, *t, None) for t in triples)
             if len(rows) >= _FLUSH_ROWS:

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from graphloom import vocab as V
 from graphloom.functions.terms import TRIPLE_COLUMNS
 
-# W3C N-Triples terminals.
+# W3C N-Triples terminals.  IRIs must be absolute there, so an empty one is no IRI.
 _UCHAR = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
-IRIREF = rf'<((?:[^\x00-\x20<>"{{}}|^`\\]++|{_UCHAR})*+)>'
+IRIREF = rf'<((?:[^\x00-\x20<>"{{}}|^`\\]++|{_UCHAR})++)>'
 _PN_CHARS_BASE = r"A-Za-zÀ-ÖØ-öø-˿Ͱ-ͽͿ-῿‌-‍⁰-↏Ⰰ-⿯、-퟿豈-﷏ﷰ-�"
 _PN_CHARS_U = _PN_CHARS_BASE + "_"
 _PN_CHARS = _PN_CHARS_U + r"\-0-9·̀-ͯ‿-⁀"

@@ -100,7 +100,9 @@ def stream_incremental_export(spark: SparkSession, tables_dir: str, since=None,
     ``since`` and ``until`` bound the change times; left as None they are open.
     """
     base = out_dir or fresh_dir(spark, "incremental-export")
-    changes = change_feed_stream(spark, tables_dir, "resource_updates.parquet")
+    # The feed may be one file or, as any large table, a folder of part files.
+    # A stream takes a plain path for a folder, but a glob matches either.
+    changes = change_feed_stream(spark, f"{tables_dir.rstrip('/')}/resource_updates.parque[t]")
     query = start_incremental_export(changes, f"{base}/batches", f"{base}/checkpoint", since, until)
     query.awaitTermination()
     return published_triples(spark, f"{base}/batches")

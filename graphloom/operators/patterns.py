@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from graphloom import vocab as V
 from graphloom.functions.terms import TRIPLE_COLUMNS, strip_ws
 from graphloom.operators.closure import transitive_closure
-from graphloom.session import ensure_checkpoint_dir
+from graphloom.session import ensure_checkpoint_dir, small_side
 
 SUBCLASS = V.RDFS + "subClassOf"
 SUBPROPERTY = V.RDFS + "subPropertyOf"
@@ -77,7 +77,8 @@ def node_classes(triples: DataFrame, pairs: DataFrame | None = None) -> DataFram
     """(node, cls) for every class a node is an instance of, through subclasses."""
     pairs = subclass_pairs(triples) if pairs is None else pairs
     types = with_predicate(triples, V.RDF_TYPE).select(F.col("s").alias("node"), F.col("o").alias("sub"))
-    return types.join(pairs, "sub").select("node", F.col("sup").alias("cls")).distinct()
+    # Nearly all nodes share a few classes: a small hierarchy goes to them, not they to it.
+    return types.join(small_side(pairs), "sub").select("node", F.col("sup").alias("cls")).distinct()
 
 
 def instances_with_subclasses(triples: DataFrame, cls: str) -> DataFrame:

@@ -114,7 +114,9 @@ def apply_changes(target: DataFrame, changes: DataFrame, *, key: str = "id", cha
     same table (a restart never double-applies).
     """
     columns = columns or target.columns
-    win = latest_changes(changes, key=change_key)
+    # Two joins use the winning changes; the feed is read once for both.
+    ensure_checkpoint_dir(changes.sparkSession)
+    win = latest_changes(changes, key=change_key).checkpoint()
     touched = win.select(F.col(change_key).alias(key))
     kept = target.join(touched, key, "left_anti").select(*columns)
     upserts = win.where(F.col(kind) != delete_value).select(

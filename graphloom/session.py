@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,6 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
+def small_side(df: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Checkpoint one side of a join, and broadcast it only if it has at most ``limit`` rows."""
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

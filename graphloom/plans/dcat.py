@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions import sqlparts as P
-from graphloom.functions.terms import checked_iri, emit, is_valid_iri, literal, iri, triple
+from graphloom.functions.terms import TRIPLE_COLUMNS, checked_iri, emit, iri, is_valid_iri, literal, triple
 from graphloom.operators.subjects import record_subject
 from graphloom.session import read_table
 
 DCAT_TABLE_COLUMNS = ["id", "name", "desc", "website", "email"]
 
 
-def dcat_graph(records: DataFrame) -> DataFrame:
+def dcat_graph(records: DataFrame, *, distinct: bool = True) -> DataFrame:
     """DCAT triples for every record that has a title.
 
     Per record with a non-NULL ``name`` and a usable id: the dataset type,
@@ -36,6 +36,7 @@ def dcat_graph(records: DataFrame) -> DataFrame:
                 triple(F.col("s"), V.DCAT + "landingPage", checked_iri(F.col("website"))),
             )
         ],
+        distinct=distinct,
     )
 
 
@@ -44,6 +45,17 @@ def export_dcat_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dcat_graph(read_table(spark, tables_dir, "resources"))
 
 
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Triples that only one of two graphs holds: ``delete`` from the old, ``insert`` from the new.
+
+    Both may repeat triples.  One partial aggregation over their union sees
+    every triple once, so unchanged triples cost no join.
+    """
+    tagged = old.withColumn("side", F.lit("delete")).unionByName(new.withColumn("side", F.lit("insert")))
+    sides = tagged.groupBy(*TRIPLE_COLUMNS).agg(F.min("side").alias("change"), F.max("side").alias("last"))
+    return sides.where(F.col("change") == F.col("last")).select("change", *TRIPLE_COLUMNS)
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that cannot be published: no usable id, or an invalid website."""
     reason = (

@@ -14,6 +14,7 @@ from graphloom.operators import records as R
 from graphloom.operators.closure import transitive_closure
 from graphloom.operators.subjects import record_subject
 from graphloom.operators.template import ObjectMap, TriplesMap, template_join, template_triples
+from graphloom.plans.dcat import DCAT_GRAPH_SQL, dcat_graph, graph_changes
 from graphloom.session import fresh_dir, read_table
 
 # An example window (the first half of 2024); the registered query leaves both bounds open.
@@ -117,16 +118,26 @@ def template_map_join(spark: SparkSession, tables_dir: str) -> DataFrame:
                          parent_map=ORGANISATION_MAP, predicate=V.DCT + "publisher")
 
 
-def apply_record_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The catalogue table after the change feed, written to a new folder and read back."""
+def changed_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue table after the change feed."""
     target = read_table(spark, tables_dir, "catalog_rows")
     changes = read_table(spark, tables_dir, "resource_updates").drop("received_at", "keywords")
-    out = R.apply_changes(target, changes, columns=target.columns)
+    return R.apply_changes(target, changes, columns=target.columns)
+
+
+def apply_record_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue table after the change feed, written to a new folder and read back."""
     path = out_dir or fresh_dir(spark, "catalog_rows")
-    out.write.mode("errorifexists").parquet(path)
+    changed_catalogue(spark, tables_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def export_graph_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the change feed deletes from and inserts into the published catalogue graph."""
+    old = dcat_graph(read_table(spark, tables_dir, "catalog_rows"), distinct=False)
+    return graph_changes(old, dcat_graph(changed_catalogue(spark, tables_dir), distinct=False))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _SINCE = WINDOW_SINCE.strftime("%Y-%m-%d %H:%M:%S+00")
@@ -232,6 +243,15 @@ SELECT resource_id, name, description, website, contactEmail, mg_updatedOn FROM
 """
 
 
+_PUBLISHED = DCAT_GRAPH_SQL.replace("FROM resources", "FROM catalog_rows")
+_REPUBLISHED = DCAT_GRAPH_SQL.replace("FROM resources", f"FROM ({APPLY_CHANGES_SQL})")
+# Reference SQL: triples that only the old or only the new catalogue graph holds.
+GRAPH_CHANGES_SQL = f"""
+SELECT 'delete' AS change, * FROM ({_PUBLISHED} EXCEPT {_REPUBLISHED})
+UNION ALL SELECT 'insert', * FROM ({_REPUBLISHED} EXCEPT {_PUBLISHED})
+"""
+
+
 def record_report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Study length, decade, update month, e-mail domain and description hash of each record with an id."""
     address = F.split_part(F.split_part(F.col("contactEmail"), F.lit(","), F.lit(1)), F.lit(";"), F.lit(1))

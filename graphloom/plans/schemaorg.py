@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions import sqlparts as P
-from graphloom.functions.terms import TRIPLE_COLUMNS, checked_iri, emit, enc, iri, literal, triple
+from graphloom.functions.terms import (
+    checked_iri,
+    each_triple,
+    emit,
+    enc,
+    iri,
+    is_valid_iri,
+    literal,
+    triple,
+    union_triples,
+)
 from graphloom.operators import entities as E
 from graphloom.session import ensure_checkpoint_dir, read_table
 
@@ -27,6 +37,11 @@ def _items(field: str, key: str) -> Column:
     return F.transform(F.col(field), lambda x: x.getField(key))
 
 
+def _uris(texts: Column) -> Column:
+    """The valid IRIs among an array of texts."""
+    return F.filter(texts, is_valid_iri)
+
+
 def dataset_records(records: DataFrame) -> DataFrame:
     return E.dataset_records(E.with_subject(records))
 
@@ -43,8 +58,7 @@ def dataset_nodes(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
                 triple(_s(), S + "description", literal(F.col("description"))),
                 triple(_s(), S + "url", checked_iri(F.col("website"))),
             ),
-            F.coalesce(F.transform(F.col("keywords"), lambda k: triple(_s(), S + "keywords", literal(k))),
-                       F.array().cast("array<struct<s:string,p:string,o:string,o_kind:string,o_datatype:string,o_lang:string>>")),
+            each_triple(F.col("keywords"), lambda k: triple(_s(), S + "keywords", literal(k))),
         ],
         distinct=distinct,
     )
@@ -78,79 +92,81 @@ def contact_points(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
     )
 
 
-def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = HOME) -> DataFrame:
-    """Catalog, datasets, publishers, downloads and contact points."""
-    # Several node jobs read the dataset records: compute them once and
-    # checkpoint them to the shared folder.
-    ensure_checkpoint_dir(records.sparkSession)
-    ds = dataset_records(records).checkpoint()
-    cat = F.lit(catalog)
-    head = emit(
-        ds.select("s"),
-        [
-            F.array(
-                triple(cat, V.RDF_TYPE, iri(S + "DataCatalog")),
-                triple(cat, S + "name", literal(F.lit(CATALOG_NAME))),
-                triple(cat, S + "description", literal(F.lit(CATALOG_DESCRIPTION))),
-                triple(cat, S + "url", iri(F.lit(home))),
-                triple(cat, S + "dataset", iri(_s())),
-            )
-        ],
-        distinct=False,
-    )
+def access_publishers(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
+    """Themes, access conditions, publishers and the download of each dataset.
+
+    Conditions come from the access rights, else the access conditions, else
+    the use conditions.  Only datasets with a valid website have a download.
+    """
     about = emit(
-        E.values(ds, _items("type", "ontologyTermURI"), "u", array=True),
+        E.values(ds, _uris(_items("type", "ontologyTermURI")), "u", array=True),
         [F.array(triple(_s(), S + "about", iri(F.col("u"))))],
         distinct=False,
     )
-    cond = E.first_nonempty(
+    conditions = E.first_nonempty(
         ds,
         [
-            (F.array(F.col("accessRights.ontologyTermURI")), True),
-            (_items("dataAccessConditions", "ontologyTermURI"), True),
-            (_items("dataUseConditions", "ontologyTermURI"), True),
+            (_uris(F.array("accessRights.ontologyTermURI")), True),
+            (_uris(_items("dataAccessConditions", "ontologyTermURI")), True),
+            (_uris(_items("dataUseConditions", "ontologyTermURI")), True),
         ],
         "c",
     )
-    conditions = emit(cond, [F.array(triple(_s(), S + "conditionsOfAccess", iri(F.col("c"))))], distinct=False)
-    pubs = E.values(
-        ds, F.array(F.col("publisher.organisationName"), F.col("publisher.name"), F.col("publisher.id")), "n", array=True
-    )
-    sites = E.values(ds, F.array(F.col("publisher.website")), "w", array=True)
-    o = F.concat(F.lit(PUBLISHER_NS), enc(F.col("n")))
+    names = E.values(ds, F.array("publisher.organisationName", "publisher.name", "publisher.id"), "n", array=True)
+    sites = E.values(ds, _uris(F.array("publisher.website")), "w", array=True)
+    org = F.concat(F.lit(PUBLISHER_NS), enc(F.col("n")))
     publishers = emit(
-        pubs.join(sites, "s", "left"),
+        names.join(sites, "s", "left"),
         [
             F.array(
-                triple(_s(), S + "publisher", iri(o)),
-                triple(o, V.RDF_TYPE, iri(S + "Organization")),
-                triple(o, S + "name", literal(F.col("n"))),
-                triple(o, S + "url", checked_iri(F.col("w"))),
+                triple(_s(), S + "publisher", iri(org)),
+                triple(org, V.RDF_TYPE, iri(S + "Organization")),
+                triple(org, S + "name", literal(F.col("n"))),
+                triple(org, S + "url", iri(F.col("w"))),
             )
         ],
         distinct=False,
     )
-    web = E.values(ds, checked_iri(F.col("website")).value, "w")
-    dl = F.concat(_s(), F.lit("/distribution"))
+    download = F.concat(_s(), F.lit("/distribution"))
     downloads = emit(
-        web.join(cond, "s", "left"),
+        E.values(ds, checked_iri(F.col("website")).value, "w").join(conditions, "s", "left"),
+        [
+            F.array(
+                triple(_s(), S + "distribution", iri(download)),
+                triple(download, V.RDF_TYPE, iri(S + "DataDownload")),
+                triple(download, S + "contentUrl", iri(F.col("w"))),
+                triple(download, S + "conditionsOfAccess", iri(F.col("c"))),
+            )
+        ],
+        distinct=False,
+    )
+    stated = emit(conditions, [F.array(triple(_s(), S + "conditionsOfAccess", iri(F.col("c"))))], distinct=False)
+    return union_triples(about, stated, publishers, downloads, distinct=distinct)
+
+
+def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = HOME) -> DataFrame:
+    """Catalog, datasets, publishers, downloads and contact points."""
+    # Several node jobs read the dataset records: compute them once and
+    # checkpoint them to the shared folder.
+    ensure_checkpoint_dir(records.sparkSession)
+    ds = dataset_records(records).checkpoint()
+    cat = F.lit(catalog)
+    head = emit(
+        ds.select("s"),
         [
             F.array(
-                triple(_s(), S + "distribution", iri(dl)),
-                triple(dl, V.RDF_TYPE, iri(S + "DataDownload")),
-                triple(dl, S + "contentUrl", iri(F.col("w"))),
-                triple(dl, S + "conditionsOfAccess", iri(F.col("c"))),
+                triple(cat, V.RDF_TYPE, iri(S + "DataCatalog")),
+                triple(cat, S + "name", literal(F.lit(CATALOG_NAME))),
+                triple(cat, S + "description", literal(F.lit(CATALOG_DESCRIPTION))),
+                triple(cat, S + "url", iri(F.lit(home))),
+                triple(cat, S + "dataset", iri(_s())),
             )
         ],
         distinct=False,
     )
     # Parts may repeat triples; the one distinct over the union removes them all.
-    parts = [head, dataset_nodes(ds, distinct=False), about, conditions, publishers, downloads,
-             contact_points(ds, distinct=False)]
-    out = parts[0].select(*TRIPLE_COLUMNS)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*TRIPLE_COLUMNS))
-    return out.dropDuplicates()
+    return union_triples(head, dataset_nodes(ds, distinct=False), access_publishers(ds, distinct=False),
+                         contact_points(ds, distinct=False))
 
 
 def schemaorg_dataset_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +181,14 @@ def schemaorg_contact_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contact_points(dataset_records(r))
 
 
+def schemaorg_access_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes, access conditions, publishers and downloads of each Schema.org dataset."""
+    r = read_table(spark, tables_dir, "resources").select(
+        "id", "name", "website", "type", "accessRights", "dataAccessConditions", "dataUseConditions", "publisher"
+    )
+    return access_publishers(dataset_records(r))
+
+
 def export_schemaorg_graph(spark: SparkSession, tables_dir: str, catalog: str = CATALOG) -> DataFrame:
     """The Schema.org catalog graph of ``resources``."""
     return schemaorg_graph(read_table(spark, tables_dir, "resources"), catalog=catalog)
@@ -202,3 +226,33 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT {P.lit_row(_CP, S + 'name', 'n')} FROM e JOIN n USING (s)
 )
 """
+
+_ORG = f"('{PUBLISHER_NS}' || url_encode(n))"
+_DL = "(s || '/distribution')"
+# Reference SQL: themes, access conditions, publishers and downloads.
+ACCESS_PUBLISHERS_SQL = f"""
+WITH ds AS {_DS},
+found AS (
+  SELECT s, 1 AS place, accessRights.ontologyTermURI AS c FROM ds
+  UNION ALL SELECT s, 2, unnest(dataAccessConditions).ontologyTermURI FROM ds
+  UNION ALL SELECT s, 3, unnest(dataUseConditions).ontologyTermURI FROM ds),
+valid AS (SELECT * FROM found WHERE {P.valid_iri('c')}),
+cond AS (SELECT s, c FROM valid JOIN (SELECT s, min(place) AS place FROM valid GROUP BY s) USING (s, place)),
+names AS (SELECT * FROM (SELECT s, unnest([publisher.organisationName, publisher.name, publisher.id]) AS n FROM ds)
+          WHERE n IS NOT NULL),
+sites AS (SELECT s, publisher.website AS w FROM ds WHERE {P.valid_iri('publisher.website')}),
+web AS (SELECT s, website AS w FROM ds WHERE {P.valid_iri('website')})
+SELECT DISTINCT * FROM (
+  SELECT {P.iri_row('s', S + 'about', 'u')} FROM (SELECT s, unnest(type).ontologyTermURI AS u FROM ds)
+    WHERE {P.valid_iri('u')}
+  UNION ALL SELECT {P.iri_row('s', S + 'conditionsOfAccess', 'c')} FROM cond
+  UNION ALL SELECT {P.iri_row('s', S + 'publisher', _ORG)} FROM names
+  UNION ALL SELECT {P.iri_row(_ORG, V.RDF_TYPE, f"'{S}Organization'")} FROM names
+  UNION ALL SELECT {P.lit_row(_ORG, S + 'name', 'n')} FROM names
+  UNION ALL SELECT {P.iri_row(_ORG, S + 'url', 'w')} FROM names JOIN sites USING (s)
+  UNION ALL SELECT {P.iri_row('s', S + 'distribution', _DL)} FROM web
+  UNION ALL SELECT {P.iri_row(_DL, V.RDF_TYPE, f"'{S}DataDownload'")} FROM web
+  UNION ALL SELECT {P.iri_row(_DL, S + 'contentUrl', 'w')} FROM web
+  UNION ALL SELECT {P.iri_row(_DL, S + 'conditionsOfAccess', 'c')} FROM web JOIN cond USING (s)
+)
+"""

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm import credentials, decontaminate, mixing, simhash, toxicity
-from graphloom.llm.storage import saved
-from graphloom.session import read_table
+from graphloom.session import read_table, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

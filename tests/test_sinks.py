@@ -165,3 +165,43 @@ def test_linked_blank_nodes_share_one_document(spark, syntax):
         b = by_s[a][V.VCARD + "hasAddress"]
         assert by_s[b][V.VCARD + "locality"] == f"town {i}"
         assert by_s[by_s[b][V.VCARD + "geo"]][V.VCARD + "note"] == f"point {i}"
+
+
+@pytest.mark.parametrize("syntax", ["turtle", "jsonld", "rdfxml"])
+def test_large_blank_nodes_and_long_lists_stay_whole(spark, syntax):
+    # A made-up blank node above the block size, and a list of 300 items.
+    rows = [(EX + "d/1", V.DCAT + "contactPoint", "_:c", "bnode", "", "")]
+    rows += [("_:c", V.SKOS + "note", f"note {i}", "literal", S, "") for i in range(12)]
+    rows += [(EX + "d/1", V.DCT + "creator", "_:l0", "bnode", "", "")]
+    for i in range(300):
+        rest = (f"_:l{i + 1}", "bnode") if i < 299 else (V.RDF + "nil", "iri")
+        rows += [(f"_:l{i}", V.RDF + "first", f"author {i}", "literal", S, ""),
+                 (f"_:l{i}", V.RDF + "rest", *rest, "", "")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRIPLE_COLUMNS))
+    out = tempfile.mkdtemp(prefix="graphloom-sink-") + "/out"
+    RS.write_documents(df, out, syntax, docs=5, max_block=3)
+    back = [tuple(r) for r in read_rdf(spark, out, syntax).select(*TRIPLE_COLUMNS).collect()]
+    assert len(back) == len(rows)
+    held = {(s, p): o for s, p, o, *_ in back}
+    notes = [s for s, p, *_ in back if p == V.SKOS + "note"]
+    assert set(notes) == {held[EX + "d/1", V.DCAT + "contactPoint"]} and len(notes) == 12
+    node, authors = held[EX + "d/1", V.DCT + "creator"], []
+    while node != V.RDF + "nil":
+        authors.append(held[node, V.RDF + "first"])
+        node = held[node, V.RDF + "rest"]
+    assert authors == [f"author {i}" for i in range(300)]
+
+
+def test_jsonld_has_a_context_and_keeps_iris_that_look_prefixed(spark):
+    # Made up: "dct:" and "foaf:" stand here for schemes of their own, not for prefixes.
+    rows = [
+        ("dct:a", V.DCT + "title", "t", "literal", S, ""),
+        (EX + "d/1", V.DCT + "relation", "foaf:b", "iri", "", ""),
+        (EX + "d/1", V.DCT + "title", "u", "literal", S, ""),
+    ]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRIPLE_COLUMNS))
+    text = "\n".join(r.line for r in RS.document_rows(df, "jsonld").collect())
+    assert text.count('"dct:title"') == 1 and f'"dct": "{V.DCT}"' in text
+    out = tempfile.mkdtemp(prefix="graphloom-sink-") + "/out"
+    RS.write_documents(df, out, "jsonld")
+    assert {tuple(r) for r in read_rdf(spark, out, "jsonld").select(*TRIPLE_COLUMNS).collect()} == set(rows)

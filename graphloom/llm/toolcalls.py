@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.llm.storage import saved
+from graphloom.session import saved
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
 
@@ -22,7 +22,8 @@ def schema_errors(value, schema: Mapping, path: str = "arguments") -> list[str]:
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{path}: not one of the choices")
-    if "minimum" in schema and value < schema["minimum"] or "maximum" in schema and value > schema["maximum"]:
+    number = isinstance(value, (int, float))
+    if number and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         errors.append(f"{path}: out of range")
     if isinstance(value, dict):
         known = schema.get("properties", {})

@@ -141,11 +141,12 @@ def surrogate_id(prefix: str, *cols: Column) -> Column:
     return F.concat(F.lit(prefix), F.md5(F.to_json(F.array(*[c.cast("string") for c in cols]))))
 
 
-def ingest_rows(solutions: DataFrame, id_prefix: str = "import-") -> DataFrame:
+def ingest_rows(solutions: DataFrame, id_prefix: str = "import-", keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean solutions into load rows: trimmed text, no blank names, optional blanks as NULL.
 
     One leading, case-sensitive ``mailto:`` is removed from the e-mail after
-    trimming.  Each row keeps its solution's multiplicity.
+    trimming.  Each row keeps its solution's multiplicity.  Columns named in
+    ``keep`` come first, unchanged.
     """
     name = strip_ws(F.col("name"))
     desc = _blank_to_null(F.col("description"))
@@ -153,11 +154,11 @@ def ingest_rows(solutions: DataFrame, id_prefix: str = "import-") -> DataFrame:
     mail = _blank_to_null(F.col("email"))
     mail = F.when(mail.startswith("mailto:"), F.substring(mail, 8, 1 << 30)).otherwise(mail)
     cleaned = solutions.select(
-        "d", name.alias("name"), desc.alias("description"), site.alias("website"), mail.alias("contactEmail")
+        *keep, "d", name.alias("name"), desc.alias("description"), site.alias("website"), mail.alias("contactEmail")
     ).where(F.col("name") != "")
     rid = surrogate_id(id_prefix, F.col("d"), F.col("name"), F.col("description"), F.col("website"),
                        F.col("contactEmail"))
-    return cleaned.select(rid.alias("id"), "name", "description", "website", "contactEmail")
+    return cleaned.select(*keep, rid.alias("id"), "name", "description", "website", "contactEmail")
 
 
 # ---------------------------------------------------------------- small reports

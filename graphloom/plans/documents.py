@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom import vocab as V
+from graphloom.functions.terms import TRIPLE_COLUMNS, iri, triple
 from graphloom.operators import patterns as PT
-from graphloom.session import read_table
+from graphloom.operators import shapes as SH
+from graphloom.plans.graph import DATASET, INGEST_SHAPE
+from graphloom.session import fresh_dir, read_table, saved
 from graphloom.sources import documents as D
 
 
@@ -46,3 +50,63 @@ def ingest_dcat_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned catalogue rows from the DCAT datasets of all readable uploads."""
     graph = D.document_triples(_uploads(spark, tables_dir))
     return PT.ingest_rows(PT.dataset_solutions(graph))
+
+
+def _apart(graphs: DataFrame, linked: Column) -> DataFrame:
+    """One graph in which equal nodes of different documents differ.
+
+    Subjects, and the ``linked`` objects that are nodes, start with their
+    document's path and a line break, which no IRI holds.
+    """
+    own = F.concat(F.col("doc"), F.lit("\n"))
+    o = F.when(linked & (F.col("o_kind") != "literal"), F.concat(own, F.col("o"))).otherwise(F.col("o"))
+    return graphs.select("doc", F.concat(own, F.col("s")).alias("s"), "p", o.alias("o"), *TRIPLE_COLUMNS[3:])
+
+
+def _node(c: Column) -> Column:
+    return F.substring_index(c, "\n", -1)
+
+
+def _document(c: Column) -> Column:
+    return c.substr(F.lit(1), F.length(c) - F.length(_node(c)) - 1)
+
+
+def document_violations(graphs: DataFrame, shape: list[dict]) -> DataFrame:
+    """What breaks a dataset shape in each document, every document being a graph of its own.
+
+    ``graphs`` is the result of :func:`graphloom.sources.documents.document_graphs`.
+    All documents are checked in one validation.
+    """
+    apart = _apart(graphs, F.lit(True))
+    # Each document's own dataset class is a subclass of the shape's target.
+    own_class = F.concat(F.col("doc"), F.lit("\n" + DATASET))
+    bridge = graphs.select("doc").distinct().select(triple(own_class, PT.SUBCLASS, iri(DATASET)).alias("t")).select("t.*")
+    failed = SH.failures(
+        apart.select(*TRIPLE_COLUMNS).unionByName(bridge), SH.constraint_table(graphs.sparkSession, shape)
+    )
+    value = F.when(F.col("value_kind") == "literal", F.col("value")).otherwise(_node(F.col("value")))
+    return failed.select(
+        _document(F.col("focus")).alias("doc_path"), _node(F.col("focus")).alias("focus"), "path", "component",
+        value.alias("value"), "severity",
+    ).distinct()
+
+
+def ingest_validated(docs: DataFrame, out_dir: str) -> DataFrame:
+    """Cleaned catalogue rows of the documents that conform to the ingest shape.
+
+    One violation keeps a whole document out.  Violations are written to
+    ``<out>/violations`` and unreadable documents to ``<out>/rejects``.
+    """
+    spark = docs.sparkSession
+    graphs = saved(D.document_graphs(docs).distinct(), "document-graphs")
+    document_violations(graphs, INGEST_SHAPE).write.parquet(f"{out_dir}/violations")
+    D.document_rejects(docs).write.parquet(f"{out_dir}/rejects")
+    broken = spark.read.parquet(f"{out_dir}/violations").select(F.col("doc_path").alias("doc")).distinct()
+    sound = _apart(graphs.join(broken, "doc", "left_anti"), F.col("p") == V.DCAT + "contactPoint")
+    solutions = PT.dataset_solutions(sound).withColumn("doc_path", _document(F.col("d"))).withColumn("d", _node(F.col("d")))
+    return PT.ingest_rows(solutions, keep=("doc_path",))
+
+
+def ingest_validated_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned catalogue rows of the uploads that conform, each with its document's path."""
+    return ingest_validated(_uploads(spark, tables_dir), out_dir or fresh_dir(spark, "validated-uploads"))

@@ -11,7 +11,7 @@ from graphloom.operators import records as R
 from graphloom.operators import shapes as SH
 from graphloom.operators.inference import rdfs_closure
 from graphloom.plans.dcat import dcat_graph
-from graphloom.session import fresh_dir, read_table
+from graphloom.session import fresh_dir, read_table, saved
 from graphloom.sources import ntriples as NT
 
 DATASET = V.DCAT + "Dataset"
@@ -141,6 +141,13 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("constraint_id", "focus", "value", "severity").distinct()
 
 
+def validation_report_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation report of the dump graph as a SHACL report graph, with its conforms flag."""
+    failed = SH.failures(dump_graph(spark, tables_dir), read_table(spark, tables_dir, "property_shapes"))
+    # The flag and the results both read the failures.
+    return SH.report_graph(saved(failed, "failed-checks"))
+
+
 def check_value_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail patterns, title lengths and title languages that fail in the dump graph."""
     return SH.check_values(dump_graph(spark, tables_dir), VALUE_RULES)

@@ -119,7 +119,13 @@ def _prepare(docs: DataFrame, path_col: str, content_col: str, fmt: str | None,
 
 def document_triples(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
                      fmt: str | None = None, base: str | None = None) -> DataFrame:
-    """The distinct triples of all readable documents.
+    """The distinct triples of all readable documents (see :func:`document_graphs`)."""
+    return document_graphs(docs, path_col, content_col, fmt, base).select(*TRIPLE_COLUMNS).dropDuplicates()
+
+
+def document_graphs(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
+                    fmt: str | None = None, base: str | None = None) -> DataFrame:
+    """The triples of every readable document with the document's path, ``doc``; repeats are kept.
 
     ``fmt`` forces one syntax for every document; by default the suffix
     decides and documents with an unknown suffix are skipped (see
@@ -129,6 +135,7 @@ def document_triples(docs: DataFrame, path_col: str = "doc_path", content_col: s
     prepared = _prepare(docs, path_col, content_col, fmt, base)
     parsed = _parsed_documents(prepared).where(F.col("error").isNull())
     parsed = parsed.select(
+        "doc",
         _scope(F.col("doc"), F.col("s")).alias("s"),
         "p",
         _scope(F.col("doc"), F.col("o")).alias("o"),
@@ -138,8 +145,8 @@ def document_triples(docs: DataFrame, path_col: str = "doc_path", content_col: s
     )
     nt_docs = _ntriples_documents(prepared).where(~F.col("bad"))
     nt_lines = nt_docs.select("doc", F.explode("lines").alias("line"))
-    nt = NT.parse_lines(nt_lines, "doc", "line").where(F.col("kind") == "triple").select(*TRIPLE_COLUMNS)
-    return parsed.unionByName(nt).dropDuplicates()
+    nt = NT.parse_lines(nt_lines, "doc", "line").where(F.col("kind") == "triple").select("doc", *TRIPLE_COLUMNS)
+    return parsed.unionByName(nt)
 
 
 def document_rejects(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",

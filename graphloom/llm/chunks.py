@@ -1,4 +1,4 @@
-"""Find passages that repeat across documents by content-defined chunks."""
+"""Find passages that repeat within and across documents by content-defined chunks."""
 
 from __future__ import annotations
 
@@ -40,7 +40,12 @@ def chunk_ends(data: bytes, mean_bits: int = 5, least: int = 8, most: int = 160)
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of every text: ``digest``, ``doc_id``, ``number``, first ``word`` and ``words``."""
+    """The chunks of every text: ``digest``, ``doc_id``, ``number``, ``word``, ``end_word`` and ``again``.
+
+    ``word`` is the first word that begins in the chunk, and ``end_word`` the
+    first that doesn't end by its end.  ``again`` marks chunks that the same
+    text holds further up.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -49,30 +54,42 @@ def text_chunks(docs: DataFrame) -> DataFrame:
                 for doc_id, text in zip(some["doc_id"], some["text"]):
                     data = b" ".join(text.encode("utf-8", "replace").split()) + b" "
                     ends = chunk_ends(data)
-                    spaces = np.concatenate([[0], (np.frombuffer(data, np.uint8) == 32).cumsum()[ends - 1]])
+                    space = np.frombuffer(data, np.uint8) == 32
+                    spaces = np.concatenate([[0], space.cumsum()[ends - 1]])
+                    inside = np.concatenate([[False], ~space[ends[:-1] - 1]])
                     places = ends.tolist()
-                    digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *places], places)]
-                    parts.append((np.array(digests, np.uint64).view(np.int64), doc_id, np.arange(len(ends)), spaces[:-1], np.diff(spaces)))
+                    digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *places], places)], np.uint64)
+                    again = np.ones(len(ends), bool)
+                    again[np.unique(digests, return_index=True)[1]] = False
+                    parts.append((digests.view(np.int64), doc_id, np.arange(len(ends)), spaces[:-1] + inside, spaces[1:], again))
                 sizes = [len(p[0]) for p in parts]
                 yield pd.DataFrame(
                     {
                         "digest": np.concatenate([p[0] for p in parts]),
                         "doc_id": np.repeat(np.array([p[1] for p in parts], np.int64), sizes),
-                        **{name: np.concatenate([p[i] for p in parts]) for i, name in ((2, "number"), (3, "word"), (4, "words"))},
+                        **{name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("number", "word", "end_word", "again"), 2)},
                     }
                 )
 
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return known.mapInPandas(cut, "digest long, doc_id long, number int, word int, words int")
+    return known.mapInPandas(cut, "digest long, doc_id long, number int, word int, end_word int, again boolean")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Passages that occur in several documents: ``doc_id``, ``start_word``, ``end_word``, ``first_doc_id`` and ``is_first``.
+    """Passages that occur more than once: ``doc_id``, ``start_word``, ``end_word``, ``first_doc_id`` and ``is_first``.
+
+    Chunks are compared by digest.  Neighbouring chunks that occur elsewhere
+    too, in other documents or in the same one, form a passage, reported from
+    ``least_words`` words on.  Its ends may lie up to a chunk or two inside
+    the repeated text.
 
-    Chunks are compared by digest.  Neighbouring chunks that other documents
-    hold too form a passage, reported from ``least_words`` words on.  Its ends
-    may lie up to a chunk or two inside the repeated text.  ``is_first`` marks
-    the copies to keep: no document with a smaller id holds a chunk of them.
+    The first copy of a chunk is the one in the document with the smallest id,
+    and there the one furthest up.  A passage is split where first copies meet
+    later ones.  ``is_first`` marks the parts to keep; without all others,
+    every repeated text is still there once.  Later copies of fewer than
+    ``least_words`` words, such as common phrases, are kept with the text
+    around them.  ``first_doc_id`` is the smallest id that holds a chunk of a
+    later copy, and the document itself for parts to keep.
 
     Null and empty texts and rows without an id hold no passages.  Rows that
     repeat an id belong to one document.  White space does not count.
@@ -80,26 +97,44 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     chunks = saved(text_chunks(docs), "text-chunks")
     shared = (
         chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .where("first_doc_id <> last")
-        .drop("last")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
+        .where("first_doc_id <> last or within")
+        .drop("last", "within")
     )
     place = Window.partitionBy("doc_id").orderBy("number")
-    return (
-        chunks.join(saved(shared, "shared-chunks"), "digest")
+    alike = Window.partitionBy("doc_id", "is_first").orderBy("number")
+    ends = [F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id")]
+    parts = (
+        chunks.withColumnRenamed("word", "start_word")
+        .join(saved(shared, "shared-chunks"), "digest")
+        .withColumn("is_first", (F.col("first_doc_id") == F.col("doc_id")) & ~F.col("again"))
         .withColumn("run", F.col("number") - F.dense_rank().over(place))
-        .groupBy("doc_id", "run")
-        .agg(
-            F.min("word").alias("start_word"),
-            F.max(F.col("word") + F.col("words")).alias("end_word"),
-            F.min("first_doc_id").alias("first_doc_id"),
+        .withColumn("part", F.col("number") - F.dense_rank().over(alike))
+        .groupBy("doc_id", "run", "is_first", "part")
+        .agg(*ends)
+    )
+    run = Window.partitionBy("doc_id", "run")
+    along = run.orderBy("end_word", "start_word")
+    changed = F.col("is_first") != F.lag("is_first").over(along)
+    return (
+        parts.withColumn("run_words", F.max("end_word").over(run) - F.min("start_word").over(run))
+        .where(F.col("run_words") >= least_words)
+        .withColumn("is_first", F.col("is_first") | (F.col("end_word") - F.col("start_word") < least_words))
+        .withColumn("changed", F.coalesce(changed.cast("int"), F.lit(0)))
+        .withColumn("part", F.sum("changed").over(along))
+        .groupBy("doc_id", "run", "is_first", "part")
+        .agg(*ends)
+        .where("end_word > start_word")
+        .select(
+            "doc_id",
+            "start_word",
+            "end_word",
+            F.when(F.col("is_first"), F.col("doc_id")).otherwise(F.col("first_doc_id")).alias("first_doc_id"),
+            "is_first",
         )
-        .where(F.col("end_word") - F.col("start_word") >= least_words)
-        .withColumn("is_first", F.col("first_doc_id") == F.col("doc_id"))
-        .drop("run")
     )
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every passage of a document that other documents hold too."""
+    """Every passage of a document that occurs elsewhere too, in it or in others."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))

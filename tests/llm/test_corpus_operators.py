@@ -213,13 +213,29 @@ def test_unusual_texts_of_a_source_are_dropped(spark):
 
 def test_repeated_passages_resist_shifts(spark):
     passage = prose("shared", 70)
-    texts = [f"{prose(i, 100)} {passage} {prose(-i, 40)}" for i in range(1, 9)] + [prose(50 + i, 150) for i in range(8)] + [None, ""]
+    texts = [f"{prose(i, 100)} {passage} {prose(f"end {i}", 40)}" for i in range(1, 9)] + [prose(50 + i, 150) for i in range(8)] + [None, ""]
     found = chunks.repeated_passages(table(spark, texts)).collect()
     assert {r.doc_id for r in found} == set(range(8))
     assert all(r.start_word >= 99 and r.end_word <= 171 and r.first_doc_id == 0 for r in found)
     assert [r.doc_id for r in found if r.is_first] == [0]
 
 
+def test_one_copy_of_every_repeated_text_stays(spark):
+    licence, story, refrain = prose("licence", 60), prose("story", 200), prose("refrain", 150)
+    copied = f"{story} {licence}"
+    song = " ".join(f"{prose(i, 50)} {refrain}" for i in range(70, 74))
+    texts = [prose(60, 90), f"{prose(61, 90)} {licence}", copied, copied, song]
+    left = [t.split() for t in texts]
+    for r in chunks.repeated_passages(table(spark, texts)).collect():
+        if not r.is_first:
+            left[r.doc_id][r.start_word : r.end_word] = [None] * (r.end_word - r.start_word)
+    sizes = [sum(w is not None for w in words) for words in left]
+    assert sizes[:2] == [90, 150] and left[2][:200] == story.split()
+    # Up to two chunks at either end of a later copy may stay.
+    assert sizes[2] < 230 and sizes[3] < 30
+    assert left[4][:200] == song.split()[:200] and sizes[4] < 4 * 50 + 150 + 3 * 40
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = ["a.b@c.org_d@e.f @x a@b", "1.2.3.4 999.1.1.1 x 4111 1111 1111 1111, +49 (30) 123-4567 or 4111111111111112"]
     rows = personal.with_personal_data(table(spark, texts), personal.PersonalDataFinder()).orderBy("doc_id").select("personal.*").collect()

@@ -176,6 +176,20 @@ def test_edited_benchmark_items_are_found():
     assert exact == [{"item_id": "7", "start": 4, "end": 4 + len(items[7][1]), "edits": 0}]
 
 
+@pytest.mark.parametrize("length", [59, 240, 600])
+def test_long_benchmark_items_are_found_after_edits(length):
+    rng = random.Random(length)
+    items, texts = [(str(i), prose(f"{length} {i}", length)) for i in range(40)], []
+    for _, text in items:
+        words = text.split()
+        for _ in range(int(0.19 * length)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [rng.choice(WORDS)] * rng.randrange(2)
+        texts.append(f"{prose(rng.random(), 90)} {' '.join(words)} {prose(rng.random(), 90)}")
+    found = decontaminate.Passages(items, 0.8, 5).search(texts)
+    assert np.mean([str(i) in {m["item_id"] for m in f} for i, f in enumerate(found)]) >= 0.95
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rows = [(i, prose(i, 60) + (" vilest grimble " if i % 5 == 0 else "") + prose(-i, 20), int(i % 5 == 0)) for i in range(600)]
     learnt = spark.createDataFrame([r[1:] for r in rows[:400]], "text string, toxic int")

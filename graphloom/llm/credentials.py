@@ -62,27 +62,33 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
 
     ``parts`` has ``text_key``, ``start``, ``kind`` and ``end``.  Identifiers
     need a secret nearby, keys need an identifier, endpoints need both.  The
-    interval join meets on blocks of ``scope`` characters, so the rows that
-    meet are bounded by what fits in three blocks of one text.
+    interval join meets on blocks of ``scope`` characters.  A weak part is in
+    every block from its start to its end, and its complements also in those
+    that lie within ``scope`` of them, so parts of any length meet.
     """
     names = F.array(*[F.lit(PART[k]) for k in KINDS])
     parts = parts.withColumn("part", F.element_at(names, F.col("kind") + 1))
+
+    def blocks(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
+
     near = parts.select(
         F.col("text_key").alias("k"),
         F.col("start").alias("s"),
         F.col("end").alias("e"),
         F.col("part").alias("other"),
-        F.explode(F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("start") / scope) + 1)).alias("block"),
+        blocks(F.col("start") - scope, F.col("end") + scope).alias("block"),
     )
-    weak = parts.where(F.col("kind") >= len(STRONG)).withColumn("own_block", F.floor(F.col("start") / scope))
+    weak = parts.where(F.col("kind") >= len(STRONG)).select("text_key", "start", "kind", "end", "part")
 
     def beside(rows: DataFrame, other: str) -> DataFrame:
         close = (F.col("s") <= F.col("end") + scope) & (F.col("start") <= F.col("e") + scope)
-        return rows.join(
+        met = rows.withColumn("own_block", blocks(F.col("start"), F.col("end"))).join(
             near.where(F.col("other") == other),
             (F.col("text_key") == F.col("k")) & (F.col("own_block") == F.col("block")) & close,
             "left_semi",
         )
+        return met.drop("own_block").distinct()
 
     identifiers = beside(weak.where("part = 'identifier'"), "secret")
     keys = beside(weak.where("part = 'secret'"), "identifier")

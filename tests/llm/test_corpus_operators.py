@@ -125,6 +125,19 @@ def test_credentials_are_located_and_weak_parts_need_each_other(spark):
     assert masked[2] == texts[2]
 
 
+def test_long_parts_of_credentials_meet(spark):
+    key, url = "aB3" * 200, "https://db.example.org/" + "x" * 900
+    texts = [
+        f"{key} and then, client_id=service7",
+        f"client_id=service7 {url} password=abcdefgh1",
+        f"{key} {'far ' * 51} client_id=service7",
+    ]
+    found = credentials.find_credentials(table(spark, texts)).orderBy("doc_id")
+    spans = [r.s for r in found.select(credentials.span_text(F.col("credential_spans")).alias("s")).collect()]
+    assert [[s.split(":")[0] for s in row.split(",")] for row in spans] == [["key", "identifier"], ["endpoint", "assign"], [""]]
+    assert [r.text for r in credentials.redacted(found).orderBy("doc_id").collect()][0] == "[SECRET] and then, [SECRET]"
+
+
 def test_vantage_tree_finds_every_near_pair():
     rng = np.random.default_rng(3)
     base = rng.integers(1 << 63, size=3000, dtype=np.uint64)

@@ -15,13 +15,16 @@ from graphloom.session import read_table, saved
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SPACES = " \t\n\r\x0b\x0c"
-# What the rules compare, and the least a text may reach before it counts as unusual.
+# What the rules compare, and how a usual value is bounded: by the quantile of a
+# share of the documents, plus so many times its distance from the opposite one.
+# Most texts repeat nothing, so only the far tail tells what is usual there.
 RATIOS = {
-    "symbols_per_char": ("n_symbols / greatest(word_chars, 1)", 0.05),
-    "repeats_per_word": ("n_repeat_words / greatest(n_words, 1)", 0.2),
-    "dup_lines_per_word": ("n_dup_lines / greatest(n_words, 1)", 0.02),
-    "chars_per_word": ("word_chars / greatest(n_words, 1)", 12.0),
+    "symbols_per_char": ("n_symbols / greatest(word_chars, 1)", 0.75, 4),
+    "repeats_per_word": ("n_repeat_words / greatest(n_words, 1)", 0.99, 1),
+    "dup_lines_per_word": ("n_dup_lines / greatest(n_words, 1)", 0.99, 1),
+    "chars_per_word": ("word_chars / greatest(n_words, 1)", 0.75, 4),
 }
+FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -66,30 +69,28 @@ def counted(text: Column) -> Column:
 def thresholds(measured: DataFrame, least_rows: int = 300) -> DataFrame:
     """The greatest usual value of every ratio for each language and source.
 
-    Quantile sketches are built per language and source and merged into one
-    per language and one of everything.  A group of fewer than ``least_rows``
-    documents uses the next wider sketch.  A value is usual up to the third
-    quartile plus four times its distance from the first, and never below the
-    ratio's least value.
+    Quantile sketches are built per language and source, from the texts that
+    pass the fixed rules, and merged into one per language and one of
+    everything.  The limits of a group of fewer than ``least_rows`` such texts
+    are blended with the next wider group's, in proportion to its rows.
     """
-    sketches = saved(
-        measured.groupBy("lang", "source").agg(
-            F.count("*").alias("rows"), *[F.kll_sketch_agg_double(F.expr(ratio)).alias(name) for name, (ratio, _) in RATIOS.items()]
-        ),
-        "quality-sketches",
-    )
+    ratios = [F.kll_sketch_agg_double(F.when(~F.expr(FAILED), F.expr(ratio))).alias(name) for name, (ratio, *_) in RATIOS.items()]
+    rows = F.count_if(~F.expr(FAILED)).alias("rows")
+    sketches = saved(measured.groupBy("lang", "source").agg(rows, *ratios), "quality-sketches")
     merge = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(name).alias(name) for name in RATIOS]]
 
-    def usual(sketch: str, least: float) -> Column:
-        quartile = lambda share: F.kll_sketch_get_quantile_double(sketch, F.lit(share))
-        return F.greatest(quartile(0.75) + 4 * (quartile(0.75) - quartile(0.25)), F.lit(least))
+    def usual(sketch: str, share: float, times: int) -> Column:
+        quantile = lambda at: F.kll_sketch_get_quantile_double(sketch, F.lit(at))
+        return F.when(F.col("rows") > 0, quantile(share) + times * (quantile(share) - quantile(1 - share)))
 
     def limits(groups: DataFrame, prefix: str) -> DataFrame:
         keys = [F.col(c).alias(f"{prefix}_{c}") for c in ("lang", "source") if c in groups.columns]
-        enough = F.lit(True) if prefix == "all" else F.col("rows") >= least_rows
-        return groups.select(
-            *keys, *[F.when(enough, usual(n, least)).alias(f"{prefix}_{n}") for n, (_, least) in RATIOS.items()]
-        )
+        weight = F.least(F.lit(1.0), F.col("rows") / least_rows).alias(f"{prefix}_weight")
+        return groups.select(*keys, weight, *[usual(n, *how).alias(f"{prefix}_{n}") for n, (_, *how) in RATIOS.items()])
+
+    def blended(prefix: str, name: str, wider: Column) -> Column:
+        own, weight = F.col(f"{prefix}_{name}"), F.col(f"{prefix}_weight")
+        return F.when(own.isNull(), wider).when(weight >= 1, own).otherwise(F.coalesce(weight * own + (1 - weight) * wider, own))
 
     own, by_lang, everything = (
         limits(sketches, "own"),
@@ -99,7 +100,7 @@ def thresholds(measured: DataFrame, least_rows: int = 300) -> DataFrame:
     return own.join(by_lang, F.col("own_lang").eqNullSafe(F.col("lang_lang"))).join(F.broadcast(everything)).select(
         F.col("own_lang").alias("group_lang"),
         F.col("own_source").alias("group_source"),
-        *[F.coalesce(f"own_{n}", f"lang_{n}", f"all_{n}").alias(f"most_{n}") for n in RATIOS],
+        *[blended("own", n, blended("lang", n, F.col(f"all_{n}"))).alias(f"most_{n}") for n in RATIOS],
     )
 
 
@@ -116,10 +117,10 @@ def judged(docs: DataFrame) -> DataFrame:
         ),
         "text-counts",
     )
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = F.expr(FAILED)
     usual = F.lit(True)
-    for name, (ratio, _) in RATIOS.items():
-        usual = usual & (F.expr(ratio) <= F.col(f"most_{name}"))
+    for name, (ratio, *_) in RATIOS.items():
+        usual = usual & F.coalesce(F.expr(ratio) <= F.col(f"most_{name}"), F.lit(True))
     groups = saved(thresholds(measured), "quality-thresholds")
     same = measured["lang"].eqNullSafe(groups["group_lang"]) & measured["source"].eqNullSafe(groups["group_source"])
     return measured.join(groups, same).select(

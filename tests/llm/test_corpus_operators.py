@@ -238,6 +238,13 @@ def test_unusual_texts_of_a_source_are_dropped(spark):
     assert [i for i, k in kept.items() if not k] == [400, 401]
 
 
+def test_limits_follow_the_group_alone(spark):
+    long_words = " ".join(a + b for a, b in zip(prose(1, 80).split(), prose(2, 80).split()))
+    texts = [prose(i, 80) for i in range(400)] + [long_words]
+    kept = {r.doc_id: r.kept for r in quality.judged(table(spark, texts)).collect()}
+    assert [i for i, k in kept.items() if not k] == [400]
+
+
 def test_repeated_passages_resist_shifts(spark):
     passage = prose("shared", 70)
     texts = [f"{prose(i, 100)} {passage} {prose(f"end {i}", 40)}" for i in range(1, 9)] + [prose(50 + i, 150) for i in range(8)] + [None, ""]

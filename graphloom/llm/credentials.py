@@ -164,10 +164,10 @@ def credential_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     spans = F.col("credential_spans")
     strong = F.filter(spans, lambda s: s["kind"] < len(STRONG))
-    counts = [
-        F.size(F.filter(spans, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(STRONG)
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return find_credentials(docs).select(
-        "doc_id", *counts, F.sha2(span_text(strong), 256).alias("base_sha256"), span_text(spans).alias("spans")
+        "doc_id", *map(count, STRONG), F.sha2(span_text(strong), 256).alias("base_sha256"), span_text(spans).alias("spans")
     )

@@ -23,13 +23,13 @@ TERMS = term_bytes(digits=False)
 # Added to every count, so that a missing term has a share too.
 SMOOTHING = 5
 LEAF = 8
-HELD_TERMS = 1_000_000
+HELD_TERMS = 250_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, its occurrences ``n`` and the number of ``docs`` that hold it.
 
-    Each task adds up its documents before anything is shuffled.
+    Each task adds up its own documents; a term may have several rows.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,10 +54,22 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 yield from rows()
         yield from rows()
 
-    partial = docs.select("lang", "source", "text").mapInPandas(
+    return docs.select("lang", "source", "text").mapInPandas(
         count, "lang string, source string, term string, n long, docs long"
     )
-    return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+
+
+def term_matrix(docs: DataFrame, min_docs: int) -> DataFrame:
+    """How often each source uses the terms that ``min_docs`` documents of its language hold.
+
+    Columns are ``lang``, ``source``, ``term``, ``n`` and ``lang_n``, the count in the whole language.
+    """
+    # One shuffle by term serves both sums; most terms are rare and end here.
+    counts = term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("lang", "term")
+    counts = counts.withColumn("lang_n", F.sum("n").over(term)).withColumn("docs", F.sum("docs").over(term))
+    return counts.where(F.col("docs") >= min_docs).drop("docs")
 
 
 def share(count: Column, total: Column) -> Column:
@@ -178,12 +190,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50, block_
     Repeated rows count each; other columns are ignored.
     """
     blank = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = saved(term_counts(blank), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
-    kept = saved(kept.where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
-    cells = saved(counts.drop("docs").join(kept, ["lang", "term"]), "term-matrix")
-
-    langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
+    cells = saved(term_matrix(blank, min_docs), "term-matrix")
+    langs = cells.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
     own = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("filled"))
     groups = blank.select("lang", "source").distinct().join(own, ["lang", "source"], "left").join(langs, "lang", "left")
     zero = F.lit(0).cast("long")

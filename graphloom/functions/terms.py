@@ -196,17 +196,18 @@ def each_triple(arr: Column, make) -> Column:
     return F.coalesce(F.transform(arr, make), no_triples())
 
 
-def emit(df: DataFrame, pieces: list[Column], distinct: bool = True) -> DataFrame:
+def emit(df: DataFrame, pieces: list[Column], distinct: bool = True, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Generate the triples of every row from arrays of triple structs.
 
     Each piece is an array of (possibly NULL) triples; wrap a single triple
     with :func:`one`.  All become one array per row, expanded by a single
     generator, so the input is scanned once however many predicates there are.
     ``distinct`` makes the result a set (one shuffle on all six columns, which
-    also spreads a subject with very many triples over many tasks).
+    also spreads a subject with very many triples over many tasks).  Columns in
+    ``keep`` come first, on every triple of their row.
     """
     combined = F.concat(*pieces) if len(pieces) > 1 else pieces[0]
-    out = df.select(F.inline(F.filter(combined, lambda t: t.isNotNull()))).select(*TRIPLE_COLUMNS)
+    out = df.select(*keep, F.inline(F.filter(combined, lambda t: t.isNotNull())))
     return out.dropDuplicates() if distinct else out
 
 
@@ -219,10 +220,10 @@ def empty_triples(spark) -> DataFrame:
     return spark.createDataFrame([], TRIPLE_STRUCT)
 
 
-def union_triples(*dfs: DataFrame, distinct: bool = True) -> DataFrame:
-    """Set union of triple tables."""
-    out = dfs[0].select(*TRIPLE_COLUMNS)
+def union_triples(*dfs: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Set union of triple tables; ``keep`` names further columns that all of them have."""
+    out = dfs[0].select(*keep, *TRIPLE_COLUMNS)
     for d in dfs[1:]:
-        out = out.unionByName(d.select(*TRIPLE_COLUMNS))
+        out = out.unionByName(d.select(*keep, *TRIPLE_COLUMNS))
     return out.dropDuplicates() if distinct else out
 

@@ -1,10 +1,11 @@
 """Transitive closure of an edge table: ancestors, broader concepts, class hierarchies.
 
-A semi-naive breadth-first search written as DataFrame joins: each round
-joins only the pairs found in the previous round (the frontier) to the edges
-and keeps those not reached before.  Pairs found in round *k* are exactly the
-pairs whose shortest path has *k* edges, so ``depth`` is the fewest edges.
-Cycles end because a pair is never added twice.
+Paths double in length each round: once all pairs up to *k* edges apart are
+known, those exactly *k* apart (the frontier) are joined with all of them,
+which gives every pair up to *2k* apart.  A shortest path has one node *k* edges
+from its start, so no pair is made more often than it has shortest paths, and
+``depth`` is the fewest edges.  A hierarchy of depth *d* takes about log2 *d*
+rounds.  Cycles end because a pair is never added twice.
 
 Each round's new pairs are checkpointed to the shared checkpoint folder,
 which cuts the lineage (a lost executor recomputes one round, not all of
@@ -21,12 +22,13 @@ from graphloom.session import ensure_checkpoint_dir
 
 
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
-                       out_src: str = "src", out_dst: str = "ancestor", max_rounds: int = 10_000) -> DataFrame:
+                       out_src: str = "src", out_dst: str = "ancestor", max_rounds: int = 40) -> DataFrame:
     """All pairs (a, b) with b reachable from a by one or more edges, with the fewest edges.
 
     ``edges`` holds (src, dst) rows; NULL ends are ignored and repeats count
-    once.  A node on a cycle is reachable from itself.  Paths longer than
-    ``max_rounds`` edges raise an error instead of being cut short.
+    once.  A node on a cycle is reachable from itself.  Paths that need more
+    than ``max_rounds`` rounds (each doubles their length) raise an error
+    instead of being cut short.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -36,30 +38,28 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", *,
         .distinct()
         .checkpoint()
     )
-    step = e.select(F.col("a").alias("mid"), F.col("b").alias("next"))
     # ``reached`` is a union of checkpointed rounds; it is checkpointed itself
     # every few rounds only, to keep its plan short.
     reached = e.select("a", "b", F.lit(1).alias("depth"))
     frontier = reached
-    depth = 1
+    depth, round_no = 1, 0
     while True:
-        depth += 1
+        step = reached.select(F.col("a").alias("b"), F.col("b").alias("next"), F.col("depth").alias("more"))
         cand = (
-            frontier.join(step, frontier["b"] == step["mid"])
-            .select(frontier["a"], step["next"].alias("b"))
-            .distinct()
+            frontier.select("a", "b").join(step, "b")
+            .groupBy("a", F.col("next").alias("b"))
+            .agg((F.min("more") + depth).alias("depth"))
         )
-        new = cand.join(reached.select("a", "b"), ["a", "b"], "left_anti").select(
-            "a", "b", F.lit(depth).alias("depth")
-        ).checkpoint()
+        new = cand.join(reached.select("a", "b"), ["a", "b"], "left_anti").select("a", "b", "depth").checkpoint()
         if new.isEmpty():
             break
-        if depth > max_rounds:
+        depth, round_no = 2 * depth, round_no + 1
+        if round_no > max_rounds:
             raise RuntimeError(f"the closure is not complete after {max_rounds} rounds")
         reached = reached.unionByName(new)
-        if depth % 8 == 0:
+        if round_no % 8 == 0:
             reached = reached.checkpoint()
-        frontier = new
+        frontier = new.where(F.col("depth") == depth)
     return reached.select(F.col("a").alias(out_src), F.col("b").alias(out_dst), F.col("depth").cast("int"))
 
 

@@ -136,9 +136,10 @@ def export_ingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the constraint rows in the dump graph, with their severity."""
+    """Violations of the constraint rows in the dump graph, with their severity; the conforms flag is written beside them."""
     report = SH.validate(dump_graph(spark, tables_dir), read_table(spark, tables_dir, "property_shapes"))
-    return report.select("constraint_id", "focus", "value", "severity").distinct()
+    rows = report.select("constraint_id", "focus", "value", "severity").distinct()
+    return SH.published_report(rows, fresh_dir(spark, "validation-report"))
 
 
 def validation_report_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,11 +42,16 @@ def _uris(texts: Column) -> Column:
     return F.filter(texts, is_valid_iri)
 
 
+def _page(paged: bool) -> tuple[Column, ...]:
+    """The dataset that a row's triples are stated for, as a column beside them."""
+    return (F.col("s").alias("page"),) if paged else ()
+
+
 def dataset_records(records: DataFrame) -> DataFrame:
     return E.dataset_records(E.with_subject(records))
 
 
-def dataset_nodes(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
+def dataset_nodes(ds: DataFrame, *, distinct: bool = True, paged: bool = False) -> DataFrame:
     """``schema:Dataset`` with name, identifier, description, url and keywords."""
     return emit(
         ds,
@@ -61,10 +66,11 @@ def dataset_nodes(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
             each_triple(F.col("keywords"), lambda k: triple(_s(), S + "keywords", literal(k))),
         ],
         distinct=distinct,
+        keep=_page(paged),
     )
 
 
-def contact_points(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
+def contact_points(ds: DataFrame, *, distinct: bool = True, paged: bool = False) -> DataFrame:
     """One contact point per (dataset, e-mail), named by the greatest contact name."""
     emails = E.values(
         ds,
@@ -89,10 +95,11 @@ def contact_points(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
             )
         ],
         distinct=distinct,
+        keep=_page(paged),
     )
 
 
-def access_publishers(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
+def access_publishers(ds: DataFrame, *, distinct: bool = True, paged: bool = False) -> DataFrame:
     """Themes, access conditions, publishers and the download of each dataset.
 
     Conditions come from the access rights, else the access conditions, else
@@ -102,6 +109,7 @@ def access_publishers(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
         E.values(ds, _uris(_items("type", "ontologyTermURI")), "u", array=True),
         [F.array(triple(_s(), S + "about", iri(F.col("u"))))],
         distinct=False,
+        keep=_page(paged),
     )
     conditions = E.first_nonempty(
         ds,
@@ -126,6 +134,7 @@ def access_publishers(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
             )
         ],
         distinct=False,
+        keep=_page(paged),
     )
     download = F.concat(_s(), F.lit("/distribution"))
     downloads = emit(
@@ -139,9 +148,11 @@ def access_publishers(ds: DataFrame, *, distinct: bool = True) -> DataFrame:
             )
         ],
         distinct=False,
+        keep=_page(paged),
     )
-    stated = emit(conditions, [F.array(triple(_s(), S + "conditionsOfAccess", iri(F.col("c"))))], distinct=False)
-    return union_triples(about, stated, publishers, downloads, distinct=distinct)
+    access = [F.array(triple(_s(), S + "conditionsOfAccess", iri(F.col("c"))))]
+    stated = emit(conditions, access, distinct=False, keep=_page(paged))
+    return union_triples(about, stated, publishers, downloads, distinct=distinct, keep=("page",) if paged else ())
 
 
 def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = HOME) -> DataFrame:

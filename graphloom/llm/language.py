@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from graphloom.session import read_table
 
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -46,7 +45,7 @@ class LanguageModel:
         times the logarithm of the text's length.
         """
         held, often = ngrams(text or "")
-        if not len(held) or not self.languages or not LETTER.search(text):
+        if not len(held) or not self.languages or not any(map(str.isalpha, text)):
             return {}
         chances, total = self.chances[:, held], often.sum()
 

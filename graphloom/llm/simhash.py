@@ -124,17 +124,23 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Only the ids of dropped documents meet the table again, so its texts move
-    only if there are many of them.  Rows without an id all stay.  Of rows
-    that repeat an id, one stays.
+    A row is named by its id and its text, so different texts that share an id
+    are judged apart, and rows without an id take part (they come last).  Only
+    the names of dropped rows meet the table again, so its texts move only if
+    there are many of them.  Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle, distance)
-    counted = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-    marked = saved(counted.where("rows > 1 or doc_id <> component_id"), "near-duplicates")
-    repeated = marked.where("doc_id = component_id").select("doc_id")
-    single = docs.join(marked.select("doc_id"), "doc_id", "left_anti")
+    unnamed = F.col("doc_id").isNull()
+    name = F.struct(
+        unnamed.alias("unnamed"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text")
+    )
+    groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle, distance)
+    counted = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    marked = saved(counted.where("rows > 1 or _row <> first"), "near-duplicates")
+    repeated = marked.where("_row = first").select("_row")
+    rows = docs.withColumn("_row", name)
+    single = rows.join(marked.select("_row"), "_row", "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return single
     row = F.struct(*[F.col(c) for c in docs.columns])
-    one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row"))
+    one = rows.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.first(row).alias("row"))
     return single.unionByName(one.select("row.*"))

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from graphloom.llm import credentials, divergence, jaccard, ranked
+from graphloom.llm import credentials, divergence, jaccard, language, personal, ranked, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, score string, rank string, component_id string"
 WORDS = [a + b for a in ("Ba", "ke", "li", "mÉ", "nu", "pra", "sto", "tri") for b in ("den", "fal", "gor", "hin", "jut")]
@@ -154,3 +154,42 @@ def test_credential_counts_equal_a_plain_version(spark, tmp_path):
     ]
     got = credentials.credential_findings(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex")
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_disguised_personal_data_is_found(spark):
+    rng = random.Random(8)
+    texts, cases = [], []
+    for i in range(900):
+        mail = f"{rng.choice(WORDS[:5]).lower()}.{i}@mail{i % 7}.example.org"
+        phone = f"+{rng.choice([1, 44, 49])} ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}"
+        noise = rng.choice(["on 2024-03-17 at noon. then", f"item {rng.randrange(10**9, 10**11)}", "pages 12-14, 20-25", "it is at home. so"])
+        texts.append(f"{prose(rng, 12)} {(mail, phone)[i % 2]} {prose(rng, 9)} {noise} {prose(rng, 5)}")
+        cases.append((("email", "phone")[i % 2], (mail, phone)[i % 2]))
+    rows = spark.createDataFrame(list(enumerate(texts[:600])), "doc_id long, text string")
+    finder = personal.train_finder(rows)
+    assert finder.threshold == personal.train_finder(rows).threshold
+    caught = added = 0
+    for text, (kind, span) in zip(texts[600:], cases[600:]):
+        sure, spans = finder.find(text)
+        assert set(sure) <= set(spans) and len(sure) == 1
+        added += len(spans) - len(sure)
+        other = personal.disguised(span, kind)
+        start = text.index(span)
+        sure, spans = finder.find(text.replace(span, other))
+        caught += any(s <= start + 2 and start + len(other) - 2 <= e for s, _, e in spans)
+    assert caught >= 270 and added <= 15
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(i, prose(random.Random(i), 30), "en") for i in range(20)], "doc_id long, text string, lang string")
+    model = language.train_languages(docs)
+    assert model.mixture("½ ² 42 !") == {} and model.mixture("½ Baden kefal") != {}
+
+
+def test_one_of_each_near_duplicate_stays_where_ids_repeat(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 200) for _ in range(4))
+    rows = [(1, a, "x"), (1, b, "y"), (2, a, "z"), (None, c, "u"), (None, c, "v"), (None, b, "w"), (3, d, "p"), (3, d, "p"), (4, c, "q")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (3, d), (4, c)])

@@ -23,7 +23,7 @@ TERMS = term_bytes(digits=False)
 # Added to every count, so that a missing term has a share too.
 SMOOTHING = 5
 LEAF = 8
-HELD_TERMS = 250_000
+HELD_TERMS = 400_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ class Quadtree:
                 for column in range(LEAF):
                     apart += np.abs(left[:, :, None, column] - right[:, None, :, column])
                 np.add.at(total, (a, b), apart)
-        width = sum(x.repeat(LEAF << i, 0).repeat(LEAF << i, 1)[:size, :size] for i, x in enumerate(lacking))
+        row = np.arange(size)
+        width = sum(x[np.ix_(row // (LEAF << level), row // (LEAF << level))] for level, x in enumerate(lacking))
         priced = width * np.abs(self.empty[:, None] - self.empty[None, :])
         return (total.transpose(0, 2, 1, 3).reshape(size, size) + priced)[: self.rows, : self.rows]
 

@@ -179,7 +179,7 @@ def source_pairs(cells: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("lang", both, "value").select("lang", "of.source", "of.item", "value")
 
 
-def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50, block_cells: int = 400_000) -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50, block_cells: int = 50_000) -> DataFrame:
     """Compare every source of a language with its other sources and with the whole language.
 
     A language keeps the terms that at least ``min_docs`` of its documents
@@ -195,12 +195,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50, block_
     langs = cells.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
     own = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("filled"))
     groups = blank.select("lang", "source").distinct().join(own, ["lang", "source"], "left").join(langs, "lang", "left")
-    zero = F.lit(0).cast("long")
+    zero, lang = F.lit(0).cast("long"), Window.partitionBy("lang")
     groups = groups.select(
         "lang",
         "source",
         *[F.coalesce(c, zero).alias(c) for c in ("total", "v", "lang_total")],
-        (F.sum(F.coalesce("filled", zero)).over(Window.partitionBy("lang")) / block_cells + 1).cast("int").alias("blocks"),
+        # Every block gives a row for each pair, so blocks hold no fewer cells than there are pairs.
+        (F.sum(F.coalesce("filled", zero)).over(lang) / F.greatest(F.lit(block_cells), F.pow(F.count("*").over(lang), F.lit(2))) + 1)
+        .cast("int")
+        .alias("blocks"),
     )
     smoothed = F.col("total") + SMOOTHING * F.col("v")
     groups = saved(groups.withColumn("empty", F.when(F.col("v") > 0, share(F.lit(SMOOTHING), smoothed)).otherwise(zero)), "groups")

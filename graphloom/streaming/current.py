@@ -5,7 +5,8 @@ winning change.  The current table is the start table with the winning change
 of the whole log applied, so it is complete after every batch, whatever the
 order in which changes arrive.  A batch writes only what changed, never the
 table, and the log needs no state store: the latest of the batches' winners is
-the winner of all changes.
+the winner of all changes.  The log folds itself into snapshots, so reading it
+costs as much as the table, however long the feed has run.
 
 A restart repeats an unfinished batch over the same rows, in a folder of its
 own.  Repeated changes cannot win twice, so nothing is lost or applied twice.
@@ -13,32 +14,31 @@ own.  Repeated changes cannot win twice, so nothing is lost or applied twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from graphloom.operators.records import apply_changes, latest_changes
+from graphloom.operators.records import apply_changes
 from graphloom.session import fresh_dir, read_table
+from graphloom.streaming.changelog import ChangeLog
 from graphloom.streaming.incremental import change_feed_stream
 
 
-def start_change_log(changes: DataFrame, log_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Log the winning changes of all rows that have arrived, batch by batch, then stop."""
-    # An empty first entry, so that the log can be read before any change arrives.
-    changes.sparkSession.createDataFrame([], changes.schema).write.mode("ignore").parquet(f"{log_dir}/start")
-
-    def log(batch: DataFrame, batch_id: int) -> None:
-        latest_changes(batch).select(*changes.columns).write.parquet(f"{log_dir}/batch={batch_id}/{uuid.uuid4().hex}")
+def start_change_log(changes: DataFrame, log_dir: str, checkpoint_dir: str, compact_every: int = 20) -> StreamingQuery:
+    """Log the winning changes of all rows that have arrived, batch by batch, then stop.
 
-    writer = changes.writeStream.foreachBatch(log).option("checkpointLocation", checkpoint_dir)
+    Every ``compact_every`` batches the log is folded into a snapshot.
+    """
+    log = ChangeLog(changes.sparkSession, log_dir, changes.schema, compact_every=compact_every)
+    log.start()
+    writer = changes.writeStream.foreachBatch(log.add).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(availableNow=True).start()
 
 
 def current_records(target: DataFrame, log_dir: str) -> DataFrame:
     """``target`` with every logged change applied: one row per id."""
-    logged = target.sparkSession.read.option("recursiveFileLookup", "true").parquet(log_dir)
-    return apply_changes(target, logged, columns=target.columns)
+    # Every log has the empty first entry, which tells the columns of its changes.
+    schema = target.sparkSession.read.parquet(f"{log_dir}/changes/since=-1/start").schema
+    return apply_changes(target, ChangeLog(target.sparkSession, log_dir, schema).changes(), columns=target.columns)
 
 
 def stream_apply_record_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

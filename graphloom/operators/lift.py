@@ -77,8 +77,13 @@ class Mapping:
     drop_nested: bool = True
     session_tz: str = "UTC"
 
-    def subject(self) -> Column:
-        return mint_iri(usable_id(F.col(self.id_field)), base=self.base_uri, path=self.subject_path)
+    def id_column(self, columns: list[str]) -> str:
+        """The column that holds the id: ``id_field``, or the first one renamed to it."""
+        renamed = [c for c, name in self.field_aliases.items() if name == self.id_field and c in columns]
+        return renamed[0] if renamed and self.id_field not in columns else self.id_field
+
+    def subject(self, columns: list[str] | None = None) -> Column:
+        return mint_iri(usable_id(F.col(self.id_column(columns or []))), base=self.base_uri, path=self.subject_path)
 
 
 SUBJECT_COLUMN = "__subject"
@@ -90,7 +95,7 @@ def with_subject(df: DataFrame, m: Mapping) -> tuple[DataFrame, Column]:
     The subject is computed once per row and referenced by every triple
     built from it, so its expression is not repeated inside each triple.
     """
-    return df.select("*", m.subject().alias(SUBJECT_COLUMN)).where(F.col(SUBJECT_COLUMN).isNotNull()), F.col(
+    return df.select("*", m.subject(df.columns).alias(SUBJECT_COLUMN)).where(F.col(SUBJECT_COLUMN).isNotNull()), F.col(
         SUBJECT_COLUMN
     )
 
@@ -243,7 +248,7 @@ def lift_records(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
 
 def records_without_id(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
     """Records that cannot be lifted because their id is NULL or empty."""
-    return df.where(m.subject().isNull())
+    return df.where(m.subject(df.columns).isNull())
 
 
 def typed_literal_rows(df: DataFrame, fields: list[str], m: Mapping = Mapping()) -> DataFrame:

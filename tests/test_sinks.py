@@ -133,7 +133,7 @@ def test_json_rows_sorted_keys_nulls_omitted(spark):
 
 
 def test_unknown_export_format_fails_before_writing():
-    assert normalise_formats(["Turtle", "nt", "json-ld"]) == ["ttl", "nt", "jsonld"]
+    assert normalise_formats(["Turtle", "nt", "json-ld", "rdf"]) == ["ttl", "nt", "jsonld", "rdfxml"]
     with pytest.raises(ValueError):
         normalise_formats(["nt", "yaml"])
 

@@ -165,7 +165,10 @@ class ShapeCheck:
         targeted = focus = self.targeted()
         highest = max(self.levels.values(), default=0)
         for level in range(highest, 0, -1):
-            referring = lambda r, level=level: r.component in REFERRING and self.levels[r.shape] == level
+
+            def referring(r: Rule, level: int = level) -> bool:
+                return r.component in REFERRING and self.levels[r.shape] == level
+
             values = self.reached(focus, referring)
             if values is None:
                 continue
@@ -261,7 +264,10 @@ class ShapeCheck:
             add(back.join(values, ["shape", "path", "focus", "value"], "left_anti"), F.col("other").alias("value"))
         compared = rules("LessThan", "LessThanOrEquals")
         if compared is not None:
-            typed = lambda c: typed_value(*(F.col(f"{c}.{x}") for x in ("value", "kind", "datatype", "lang")))
+
+            def typed(term: str) -> Column:
+                return typed_value(*(F.col(f"{term}.{x}") for x in ("value", "kind", "datatype", "lang")))
+
             # Only the least value of each type matters, so no pairs are made.
             least = other.withColumn("typed", typed("other")).groupBy(*on).agg(
                 F.min("typed").alias("least"), F.max("typed").alias("most"), F.count_if(F.col("typed").isNull()).alias("unread")

@@ -9,6 +9,7 @@ from graphloom import vocab as V
 from graphloom.operators import patterns as PT
 from graphloom.operators import records as R
 from graphloom.operators import shapes as SH
+from graphloom.operators.canonical import canonical_lines, write_canonical
 from graphloom.operators.inference import rdfs_closure
 from graphloom.plans.dcat import dcat_graph
 from graphloom.session import fresh_dir, read_table, saved
@@ -183,3 +184,8 @@ def title_term_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def datasets_without_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets of the dump that have a title but no description."""
     return PT.datasets_without(dump_graph(spark, tables_dir))
+
+
+def canonicalize_dump_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump graph in canonical form, one numbered line per triple; its text files and hash are written beside it."""
+    return write_canonical(canonical_lines(dump_graph(spark, tables_dir)), fresh_dir(spark, "canonical-graph"))

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from graphloom.session import read_table
 
 TOKEN = re.compile(r"\w+")
+# Scripts written without spaces (Thai to Khmer, kana, Han); each of their characters counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+UNSPACED_TOKEN = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
+# Items of fewer words must occur word for word.
+SHORT = 5
 PAIR = 1 << 31
 # Long items are looked for in parts of at most so many words, by windows at most so many words apart.
 PART, STRIDE = 40, 3
@@ -77,15 +83,27 @@ class WalkIndex:
         return row, self.filed[np.repeat(first, shared) + offset]
 
 
-def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
-    """The fewest word edits that turn the item into a stretch of ``words``, and its end."""
+def token_pattern(text: str) -> re.Pattern:
+    """The pattern that cuts this text into words."""
+    return TOKEN if text.isascii() or not HAS_UNSPACED.search(text) else UNSPACED_TOKEN
+
+
+def match_costs(item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The fewest word edits that turn the item into a stretch of ``words``, for every end of one."""
     place = np.arange(len(words) + 1)
     cost = np.zeros(len(words) + 1, np.int64)
     for done, word in enumerate(item, 1):
         change = np.minimum(cost[:-1] + (words != word), cost[1:] + 1)
         cost = np.minimum.accumulate(np.concatenate([[done], change]) - place) + place
-    end = int(cost.argmin())
-    return int(cost[end]), end
+    return cost
+
+
+def run_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A number for every run of ``size`` words."""
+    keys = np.zeros(len(words) - size + 1, np.int64)
+    for at in range(size):
+        keys = keys * 0x9E3779B1 + words[at : at + len(keys)]
+    return keys
 
 
 class Passages:
@@ -107,12 +125,19 @@ class Passages:
         self.parts: list[tuple[int, int]] = []
         # The size of the windows that look for a part, and the fewest pairs of known words in them.
         self.needed: dict[int, int] = {}
+        # Short items by their words, and the sorted keys of each length.
+        self.short: dict[tuple[int, ...], list[int]] = defaultdict(list)
         heads = {}
         for item_id, text in items:
-            names = TOKEN.findall((text or "").lower())
-            if len(names) < min_words:
+            text = (text or "").lower()
+            names = token_pattern(text).findall(text)
+            if len(names) < max(1, min_words):
                 continue
             words = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in names], np.int64)
+            if len(words) < SHORT:
+                self.short[tuple(words.tolist())].append(len(self.items))
+                self.items.append((item_id, words, 0))
+                continue
             edits = int((1 - similarity) * len(words) + 1e-9)
             count = -(-len(words) // PART)
             step = len(words) // count
@@ -125,6 +150,10 @@ class Passages:
             # An edit destroys at most two neighbouring pairs of words.
             self.needed[size] = min(self.needed.get(size, size), max(1, size - 1 - 2 * (edits // count)))
         self.index.file(heads)
+        self.short_keys = {
+            size: np.array([run_keys(np.array(run), size)[0] for run in self.short if len(run) == size])
+            for size in sorted({len(run) for run in self.short})
+        }
         self.pairs = np.array(sorted(pairs), np.int64)
         # Most pairs of a text are unknown; a small table of flags rules them out.
         self.flags = np.zeros(1 << 20, bool)
@@ -140,6 +169,8 @@ class Passages:
         Of long windows that pass side by side, every second or third is
         taken: a shift by a word or two adds no more than so many edits.
         """
+        if not self.needed:
+            return
         pair = words[:-1] * PAIR + words[1:]
         both = np.nonzero(self.flags[self.slot(pair)])[0]
         pair = pair[both]
@@ -165,8 +196,10 @@ class Passages:
             return results
         number, held, waiting = self.vocabulary.get, {}, defaultdict(list)
         for row, text in enumerate(texts):
-            names = TOKEN.findall(text.lower())
+            lower = text.lower()
+            names = token_pattern(lower).findall(lower)
             words = np.fromiter(map(number, names, repeat(0)), np.int64, len(names))
+            results[row].extend(self.short_matches(text, words))
             for size, starts in self.windows(words) if len(words) > 1 else ():
                 held[row] = words
                 waiting[size].extend((row, start) for start in starts.tolist())
@@ -196,28 +229,61 @@ class Passages:
             if start - stretches[-1][1] > len(wanted):
                 stretches.append([start, start])
             stretches[-1][1] = start
-        places = None
+        places, free = None, 0
         for first, last in stretches:
-            low, high = max(0, first - allowed - STRIDE), last + len(wanted) + allowed + STRIDE
-            edits, end = best_match(wanted, words[low:high])
-            if edits > allowed:
+            low, high = max(free, first - allowed - STRIDE), last + len(wanted) + allowed + STRIDE
+            for end in match_ends(match_costs(wanted, words[low:high]), allowed, len(wanted) - allowed):
+                begin = max(free, low + end - len(wanted) - allowed)
+                back = match_costs(wanted[::-1], words[begin : low + end][::-1])
+                edits, size = int(back.min()), int(back.argmin())
+                if edits > allowed:
+                    continue
+                free = low + end
+                places = places or word_places(text)
+                yield {"item_id": item_id, "start": places[free - size][0], "end": places[free - 1][1], "edits": edits}
+
+    def short_matches(self, text: str, words: np.ndarray) -> Iterator[dict]:
+        """Short items that occur word for word, from the left and without overlaps of one item."""
+        places = None
+        for size, keys in self.short_keys.items():
+            if len(words) < size:
                 continue
-            _, back = best_match(wanted[::-1], words[low : low + end][::-1])
-            places = places or [m.span() for m in TOKEN.finditer(text)]
-            yield {"item_id": item_id, "start": places[low + end - back][0], "end": places[low + end - 1][1], "edits": edits}
+            free: dict[int, int] = {}
+            for start in np.nonzero(np.isin(run_keys(words, size), keys))[0].tolist():
+                for item in self.short.get(tuple(words[start : start + size].tolist()), ()):
+                    if start >= free.get(item, 0):
+                        free[item] = start + size
+                        places = places or word_places(text)
+                        yield {"item_id": self.items[item][0], "start": places[start][0], "end": places[start + size - 1][1], "edits": 0}
+
+
+def word_places(text: str) -> list[tuple[int, int]]:
+    return [m.span() for m in token_pattern(text).finditer(text)]
 
 
-def with_benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 5, block_items: int = 20_000) -> DataFrame:
+def match_ends(costs: np.ndarray, allowed: int, apart: int) -> list[int]:
+    """Ends of the best matches that lie at least ``apart`` words from each other, in order."""
+    ends, costs = [], costs.copy()
+    while costs[end := int(costs.argmin())] <= allowed:
+        ends.append(end)
+        costs[max(0, end - apart + 1) : end + apart] = allowed + 1
+    return sorted(ends)
+
+
+def with_benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 1, block_items: int = 20_000) -> DataFrame:
     """Add ``benchmark_matches``: the items that each whole text holds.
 
     ``items`` has ``item_id`` and ``text``.  An item is found where a stretch
     of the text becomes the item by changing at most a fifth of its words
-    (for a ``similarity`` of 0.8); case and punctuation do not count.  Items
-    are searched in blocks of ``block_items``, each sent to the tasks whole.
-
-    Null and empty texts hold nothing, items of fewer than ``min_words`` words
-    and null items are never found, and repeated items are all reported.  A
-    column of the added name is replaced.
+    (for a ``similarity`` of 0.8); case and punctuation do not count.  Items of
+    fewer than five words must occur word for word.  In scripts without
+    spaces every character is a word.  Items are searched in blocks of
+    ``block_items``, each sent to the tasks whole.
+
+    Null and empty texts hold nothing, and null items and those without a word
+    are never found.  ``min_words`` leaves out items too short to tell a leak
+    from common speech.  Repeated items are all reported, and so is every
+    occurrence of an item.  A column of the added name is replaced.
     """
     blocks: list[list[tuple[str, str]]] = [[]]
     for item in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():

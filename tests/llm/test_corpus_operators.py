@@ -189,6 +189,21 @@ def test_edited_benchmark_items_are_found():
     assert exact == [{"item_id": "7", "start": 4, "end": 4 + len(items[7][1]), "edits": 0}]
 
 
+def test_short_repeated_and_unspaced_benchmark_items():
+    item, han = prose("item", 20), "白鹭站在浅水里等待一条小鱼游过来然后飞走"
+    passages = decontaminate.Passages([("short", "grey heron waits"), ("word", "Egret"), ("long", item), ("han", han)], 0.8, 1)
+    edited = item.split()
+    edited[4:6] = ["new"]
+    text = f"{prose(1, 30)} {item} {item} {' '.join(edited)} {prose(2, 30)}"
+    found = passages.search([text])[0]
+    assert [(m["item_id"], m["edits"]) for m in found] == [("long", 0), ("long", 0), ("long", 2)]
+    assert [text[m["start"] : m["end"]] for m in found] == [item, item, " ".join(edited)]
+    found = passages.search(["A grey heron waits. Grey heron, waits; egret! grey heron", f"昨天{han[:9]}又{han[10:]}。"])
+    assert [(m["item_id"], m["start"], m["end"]) for m in found[0]] == [("word", 39, 44), ("short", 2, 18), ("short", 20, 37)]
+    assert [(m["item_id"], m["start"], m["end"], m["edits"]) for m in found[1]] == [("han", 2, 22, 1)]
+    assert decontaminate.Passages([("word", "egret")], 0.8, 1).search(["no", "", "Egret"])[2]
+
+
 @pytest.mark.parametrize("length", [59, 240, 600])
 def test_long_benchmark_items_are_found_after_edits(length):
     rng = random.Random(length)

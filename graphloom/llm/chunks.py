@@ -40,8 +40,9 @@ def chunk_ends(data: bytes, mean_bits: int = 5, least: int = 8, most: int = 160)
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of every text: ``digest``, ``doc_id``, ``number``, ``word``, ``end_word`` and ``again``.
+    """The chunks of every text: ``digest``, ``doc_id``, ``row``, ``number``, ``word``, ``end_word`` and ``again``.
 
+    ``row`` tells rows apart that share an id; it is fixed once the chunks are written.
     ``word`` is the first word that begins in the chunk, and ``end_word`` the
     first that doesn't end by its end.  ``again`` marks chunks that the same
     text holds further up.
@@ -51,7 +52,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 some, parts = batch.iloc[at : at + 1000], []
-                for doc_id, text in zip(some["doc_id"], some["text"]):
+                for doc_id, row, text in zip(some["doc_id"], some["row"], some["text"]):
                     data = b" ".join(text.encode("utf-8", "replace").split()) + b" "
                     ends = chunk_ends(data)
                     space = np.frombuffer(data, np.uint8) == 32
@@ -61,18 +62,21 @@ def text_chunks(docs: DataFrame) -> DataFrame:
                     digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *places], places)], np.uint64)
                     again = np.ones(len(ends), bool)
                     again[np.unique(digests, return_index=True)[1]] = False
-                    parts.append((digests.view(np.int64), doc_id, np.arange(len(ends)), spaces[:-1] + inside, spaces[1:], again))
+                    parts.append((digests.view(np.int64), doc_id, row, np.arange(len(ends)), spaces[:-1] + inside, spaces[1:], again))
                 sizes = [len(p[0]) for p in parts]
                 yield pd.DataFrame(
                     {
                         "digest": np.concatenate([p[0] for p in parts]),
                         "doc_id": np.repeat(np.array([p[1] for p in parts], np.int64), sizes),
-                        **{name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("number", "word", "end_word", "again"), 2)},
+                        "row": np.repeat(np.array([p[2] for p in parts], np.int64), sizes),
+                        **{name: np.concatenate([p[i] for p in parts]) for i, name in enumerate(("number", "word", "end_word", "again"), 3)},
                     }
                 )
 
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return known.mapInPandas(cut, "digest long, doc_id long, number int, word int, end_word int, again boolean")
+    known = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), "text"
+    )
+    return known.mapInPandas(cut, "digest long, doc_id long, row long, number int, word int, end_word int, again boolean")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
@@ -92,28 +96,33 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     later copy, and the document itself for parts to keep.
 
     Null and empty texts and rows without an id hold no passages.  Rows that
-    repeat an id belong to one document.  White space does not count.
+    share an id are texts of their own, each with its own passages; the first
+    copy of a chunk is in one of them.  White space does not count.
     """
     chunks = saved(text_chunks(docs), "text-chunks")
+    # Where ids are unique, they alone name the texts: comparing two columns would cost a sort.
+    repeated = not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+    owner = ["doc_id", "row"] if repeated else ["doc_id"]
+    text = F.struct(*owner) if repeated else F.col("doc_id")
     shared = (
         chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
-        .where("first_doc_id <> last or within")
-        .drop("last", "within")
+        .agg(F.min(text).alias("first"), F.max(text).alias("last"), F.max("again").alias("within"))
+        .where("first <> last or within")
+        .select("digest", "first", F.col("first.doc_id" if repeated else "first").alias("first_doc_id"))
     )
-    place = Window.partitionBy("doc_id").orderBy("number")
-    alike = Window.partitionBy("doc_id", "is_first").orderBy("number")
+    place = Window.partitionBy(*owner).orderBy("number")
+    alike = Window.partitionBy(*owner, "is_first").orderBy("number")
     ends = [F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id")]
     parts = (
         chunks.withColumnRenamed("word", "start_word")
         .join(saved(shared, "shared-chunks"), "digest")
-        .withColumn("is_first", (F.col("first_doc_id") == F.col("doc_id")) & ~F.col("again"))
+        .withColumn("is_first", (F.col("first") == text) & ~F.col("again"))
         .withColumn("run", F.col("number") - F.dense_rank().over(place))
         .withColumn("part", F.col("number") - F.dense_rank().over(alike))
-        .groupBy("doc_id", "run", "is_first", "part")
+        .groupBy(*owner, "run", "is_first", "part")
         .agg(*ends)
     )
-    run = Window.partitionBy("doc_id", "run")
+    run = Window.partitionBy(*owner, "run")
     along = run.orderBy("end_word", "start_word")
     changed = F.col("is_first") != F.lag("is_first").over(along)
     return (
@@ -122,7 +131,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
         .withColumn("is_first", F.col("is_first") | (F.col("end_word") - F.col("start_word") < least_words))
         .withColumn("changed", F.coalesce(changed.cast("int"), F.lit(0)))
         .withColumn("part", F.sum("changed").over(along))
-        .groupBy("doc_id", "run", "is_first", "part")
+        .groupBy(*owner, "run", "is_first", "part")
         .agg(*ends)
         .where("end_word > start_word")
         .select(

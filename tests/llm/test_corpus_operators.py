@@ -285,6 +285,16 @@ def test_one_copy_of_every_repeated_text_stays(spark):
     assert left[4][:200] == song.split()[:200] and sizes[4] < 4 * 50 + 150 + 3 * 40
 
 
+def test_copies_that_share_an_id_are_passages(spark, odd_docs):
+    docs = spark.createDataFrame([(3, prose("one", 80), 1), (3, prose("one", 80), 2), (3, prose("two", 80), 3)], "doc_id long, text string, row int")
+    found = chunks.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.is_first) for r in found) == [(3, 0, 80, False), (3, 0, 80, True)]
+    # Three of the odd rows hold one long text, two of them under one id.
+    firsts = [(r.doc_id, r.is_first) for r in chunks.repeated_passages(odd_docs).where("end_word - start_word > 50000").collect()]
+    assert sorted(firsts) == [(4, False), (4, True), (5, False)]
+    assert chunks.repeated_passages(odd_docs.limit(0)).isEmpty()
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = ["a.b@c.org_d@e.f @x a@b", "1.2.3.4 999.1.1.1 x 4111 1111 1111 1111, +49 (30) 123-4567 or 4111111111111112"]
     rows = personal.with_personal_data(table(spark, texts), personal.PersonalDataFinder()).orderBy("doc_id").select("personal.*").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,23 @@ KINDS = [*STRONG, *WEAK]
 # The part of a credential that each kind can play.
 PART = {"assign": "secret", "hex": "secret", "access": "identifier", "identifier": "identifier", "key": "secret", "endpoint": "endpoint"}
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+# Characters in each of the blocks that a text is cut from when it is masked.
+BLOCK = 1000
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item of an array with all items before it.
+
+    Each step joins every item to the one 1, 2, 4, ... places before, so an
+    array of n items takes log n passes.
+    """
+    steps = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    distances = F.slice(F.transform(F.sequence(F.lit(0), F.lit(30)), lambda i: F.pow(2, i).cast("int")), 1, steps)
+
+    def join(done: Column, distance: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i < distance, x).otherwise(combine(x, F.get(done, i - distance))))
+
+    return F.aggregate(distances, values, join)
 
 
 def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
@@ -34,23 +53,26 @@ def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
     Splitting at the pattern gives the gaps between matches and extracting it
     gives the matches, so running sums of their lengths give the positions.
     """
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
-
-    def step(state: Column, at: Column) -> Column:
-        start = state["at"] + at["gap"]
-        end = start + F.length(at["value"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        kept = F.length(F.regexp_extract(at["value"], pattern, 1)) >= 8 if kind == "assign" else F.lit(True)
-        return F.struct(
-            end.alias("at"),
-            F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-        )
-
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    spans = F.aggregate(F.slice(steps, F.lit(1), F.size(found)), state, step, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPAN))
+    lengths = F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
+        found,
+        lambda gap, value: F.struct(
+            (F.length(gap) + F.length(value)).alias("end"),
+            F.length(value).alias("length"),
+            (F.length(F.regexp_extract(value, pattern, 1)) >= 8 if kind == "assign" else F.lit(True)).alias("kept"),
+        ),
+    )
+    placed = running(
+        lengths, lambda x, before: F.struct((x["end"] + before["end"]).alias("end"), x["length"], x["kept"])
+    )
+    spans = F.transform(
+        F.filter(placed, lambda x: x["kept"]),
+        lambda x: F.struct(
+            (x["end"] - x["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end")
+        ),
+    )
+    return F.when(F.size(found) > 0, spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def all_spans(text: Column, patterns: dict[str, str]) -> Column:
@@ -132,24 +154,43 @@ def redacted(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Overlapping spans become one mark.  All other text and all rows stay.
     """
+    # A span opens a mark where all earlier ones have ended, and closes it where the next one opens another.
+    reach = running(F.transform("credential_spans", lambda s: s["end"]), F.greatest)
+    reached = found.withColumn("_reach", reach)
+    opens = F.filter(
+        F.transform("credential_spans", lambda s, i: F.when((i == 0) | (s["start"] >= F.get("_reach", i - 1)), s["start"])),
+        lambda start: start.isNotNull(),
+    )
+    following = F.transform("credential_spans", lambda s, i: F.get("credential_spans", i + 1)["start"])
+    closes = F.filter(
+        F.zip_with("_reach", following, lambda end, start: F.when(start.isNull() | (start >= end), end)),
+        lambda end: end.isNotNull(),
+    )
+    # Cutting from short blocks keeps the cost of a piece from growing with the text before it.
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def piece(start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        return F.when(start >= end, "").otherwise(
+            F.array_join(
+                F.transform(
+                    F.slice("_blocks", first + 1, F.floor((end - 1) / BLOCK).cast("int") - first + 1),
+                    lambda block, i: F.substring(
+                        block,
+                        F.greatest(start - (first + i) * BLOCK, F.lit(0)) + 1,
+                        end - F.greatest(start, (first + i) * BLOCK),
+                    ),
+                ),
+                "",
+            )
+        )
 
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        own = F.struct(span["start"].alias("start"), span["end"].alias("end"))
-        overlaps = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > span["start"])
-        return F.when(
-            overlaps, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(wider))
-        ).otherwise(F.concat(done, F.array(own)))
-
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
-    merged = F.aggregate("credential_spans", nothing, merge)
-    ends = F.concat(F.array(F.lit(0)), F.transform("_merged", lambda s: s["end"]))
-    starts = F.concat(F.transform("_merged", lambda s: s["start"]), F.array(F.length("text")))
-    pieces = F.zip_with(ends, starts, lambda a, b: F.substring(F.col("text"), a + 1, b - a))
-    marked = found.withColumn("_merged", merged)
-    text = F.when(F.size("_merged") > 0, F.array_join(pieces, mark)).otherwise(F.col("text"))
-    return marked.withColumn("text", text).drop("_merged", "credential_spans")
+    marked = reached.withColumn("_blocks", F.when(F.size("credential_spans") > 0, blocks))
+    pieces = F.zip_with(
+        F.concat(F.array(F.lit(0)), closes), F.concat(opens, F.array(F.length("text"))), piece
+    )
+    text = F.when(F.size("credential_spans") > 0, F.array_join(pieces, mark)).otherwise(F.col("text"))
+    return marked.withColumn("text", text).drop("_reach", "_blocks", "credential_spans")
 
 
 def span_text(spans: Column) -> Column:

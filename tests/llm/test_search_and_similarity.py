@@ -193,3 +193,15 @@ def test_one_of_each_near_duplicate_stays_where_ids_repeat(spark):
     kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert kept.columns == ["doc_id", "text", "source"]
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (3, d), (4, c)])
+
+
+def test_many_credentials_in_one_long_text_are_masked_in_place(spark):
+    rng = random.Random(4)
+    parts = []
+    for i in range(3000):
+        # Overlapping findings: a long hexadecimal run is also the value of its assignment.
+        parts += ["é𝛼" * rng.randint(0, 40), "token=" + "0a" * rng.randint(2, 30), "" if i % 5 else "x" * 2500]
+    text = " ".join(parts)
+    docs = spark.createDataFrame([(1, text), (2, "token=short"), (3, None), (4, "")], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in credentials.redacted(credentials.find_credentials(docs)).collect()}
+    assert masked == {1: re.sub("token=[0a]{8,}", "[SECRET]", text), 2: "token=short", 3: None, 4: ""}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,13 @@ from graphloom.operators import patterns as PT
 from graphloom.operators import shapes as SH
 from graphloom.plans.graph import DATASET, INGEST_SHAPE
 from graphloom.session import fresh_dir, read_table, saved
+from graphloom.sinks import rdf as RS
 from graphloom.sources import documents as D
 
+# Suffixes that uploaded catalogues may have, and the folder and syntax of each written copy.
+CATALOG_SUFFIXES = (".ttl", ".jsonld", ".rdf")
+MERGED_FORMATS = {"nt": "ntriples", "ttl": "turtle", "jsonld": "jsonld", "rdfxml": "rdfxml"}
+
 
 def _uploads(spark: SparkSession, tables_dir: str, *formats: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "rdf_docs")
@@ -110,3 +117,35 @@ def ingest_validated(docs: DataFrame, out_dir: str) -> DataFrame:
 def ingest_validated_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned catalogue rows of the uploads that conform, each with its document's path."""
     return ingest_validated(_uploads(spark, tables_dir), out_dir or fresh_dir(spark, "validated-uploads"))
+
+
+def merge_uploads(docs: DataFrame, out_dir: str, suffixes: tuple[str, ...] = CATALOG_SUFFIXES) -> dict[str, str]:
+    """Write the triples of all readable documents as one graph in four syntaxes.
+
+    Each syntax gets a folder of complete documents, whose path is returned
+    under the format's name.  Documents with another suffix, and those that do
+    not parse, add nothing and are listed in ``<out>/rejects``.
+    """
+    accepted = F.coalesce(F.regexp_extract("doc_path", r"(\.[^./]*)$", 1).isin(*suffixes), F.lit(False))
+    others = docs.where(~accepted).select(
+        "doc_path", F.lit("unknown format").alias("reason"), F.lit(None).cast("string").alias("detail")
+    )
+    known = docs.where(accepted)
+    D.document_rejects(known).unionByName(others).write.parquet(f"{out_dir}/rejects")
+    # Laying out documents reads the graph several times; the uploads are parsed once for all of them.
+    graph = saved(D.document_triples(known), "merged-uploads")
+    folders = {name: f"{out_dir}/{name}" for name in MERGED_FORMATS}
+    for name, folder in folders.items():
+        RS.write_rdf(graph, folder, MERGED_FORMATS[name])
+    return folders
+
+
+def merge_catalog_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged graph of the uploaded catalogues, read back from each format it was written in."""
+    docs = read_table(spark, tables_dir, "catalog_docs")
+    folders = merge_uploads(docs, out_dir or fresh_dir(spark, "merged-catalogues"))
+    copies = [
+        D.read_rdf(spark, folder, MERGED_FORMATS[name]).select(F.lit(name).alias("format"), *TRIPLE_COLUMNS)
+        for name, folder in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, copies).distinct()

@@ -2,9 +2,9 @@
 
 Covers what catalogue uploads use of JSON-LD 1.1 expansion and RDF
 conversion: inline contexts (prefixes, term definitions with ``@id``,
-``@type`` coercion, ``@language``, ``@container: @list``), ``@base``,
-``@vocab``, ``@graph``, nested and embedded node objects, value objects,
-lists, ``@reverse`` and ``@nest``.  A remote context is refused, since a
+``@type`` coercion, ``@language``, list, language, index, id and type
+containers), ``@base``, ``@vocab``, ``@graph``, nested, embedded and included
+node objects, value objects, lists and sets, ``@reverse`` and ``@nest``.  A remote context is refused, since a
 parallel job must not fetch from the network per document; the document is
 then rejected whole, as is one that is not valid JSON.
 
@@ -120,6 +120,8 @@ class _Converter:
         container = value.get("@container")
         if container is not None:
             d["container"] = container if isinstance(container, list) else [container]
+        if "@index" in value:
+            d["index"] = value["@index"]
         if "@context" in value:
             d["context"] = value["@context"]
         active.terms[term] = d
@@ -190,6 +192,12 @@ class _Converter:
                     if isinstance(item, dict):
                         self.node(active, item)
                 continue
+            if exp == "@included":
+                for item in val if isinstance(val, list) else [val]:
+                    if not isinstance(item, dict):
+                        raise RdfSyntaxError("@included holds node objects")
+                    self.node(active, item)
+                continue
             if exp == "@reverse":
                 if not isinstance(val, dict):
                     raise RdfSyntaxError("@reverse needs an object")
@@ -213,13 +221,15 @@ class _Converter:
             scoped = active
             if "context" in term:
                 scoped = self.process_context(active, term["context"])
+            containers = term.get("container", [])
+            if isinstance(val, dict) and {"@index", "@id", "@type"} & set(containers):
+                val = self.map_items(scoped, val, term)
             if term.get("reverse"):
                 for item in val if isinstance(val, list) else [val]:
                     obj_term = self.value(scoped, item, term)
                     if obj_term is not None and obj_term[1] != "literal":
                         self.emit(obj_term[0], exp, self.ref(subject))
                 continue
-            containers = term.get("container", [])
             if "@list" in containers and not (isinstance(val, dict) and "@list" in val):
                 val = {"@list": val if isinstance(val, list) else [val]}
             if "@language" in containers and isinstance(val, dict):
@@ -229,11 +239,30 @@ class _Converter:
                         if isinstance(t, str):
                             items.append({"@value": t, "@language": lang} if lang != "@none" else t)
                 val = items
-            for item in val if isinstance(val, list) else [val]:
+            for item in _set_items(val):
                 obj_term = self.value(scoped, item, term)
                 if obj_term is not None:
                     self.emit(subject, exp, obj_term)
 
+    def map_items(self, active: _Context, entries: dict, term: dict) -> list:
+        """The values of an index, id or type map; ids, types and indexed properties go to their nodes."""
+        containers = term["container"]
+        items = []
+        for key, values in entries.items():
+            for item in _set_items(values):
+                unnamed = self.expand_iri(active, key, vocab=True) == "@none"
+                if "@type" in containers and isinstance(item, str):
+                    item = {"@id": item}
+                if not unnamed and isinstance(item, dict) and "@value" not in item:
+                    if "@id" in containers:
+                        item = {"@id": key, **item}
+                    elif "@type" in containers:
+                        item = {**item, "@type": [key, *_set_items(item.get("@type", []))]}
+                    elif "index" in term:
+                        item = {**item, term["index"]: [key, *_set_items(item.get(term["index"], []))]}
+                items.append(item)
+        return items
+
     def ref(self, value: str) -> tuple:
         return (value, "bnode" if value.startswith("_:") else "iri", "", "")
 
@@ -314,6 +343,15 @@ class _Converter:
         self.triples.append((s, p, o[0], o[1], o[2] if o[1] == "literal" else "", o[3] if o[1] == "literal" else ""))
 
 
+def _set_items(value) -> list:
+    """The members of a property's value: sets within sets are one set."""
+    if isinstance(value, dict) and "@set" in value:
+        value = value["@set"]
+    if not isinstance(value, list):
+        return [value]
+    return [member for item in value for member in _set_items(item)]
+
+
 def _double(v) -> str:
     """Canonical xsd:double text, as JSON-LD writes native numbers: ``1.5E0``."""
     f = float(v)

@@ -4,8 +4,8 @@ Follows the RDF/XML grammar: node elements (``rdf:Description`` or typed),
 ``rdf:about`` / ``rdf:ID`` / ``rdf:nodeID`` subjects, property attributes,
 property elements with ``rdf:resource``, ``rdf:nodeID``, ``rdf:datatype``,
 nested node elements, ``rdf:parseType`` ``Resource``, ``Literal`` and
-``Collection``, ``rdf:li`` numbering, and ``xml:base`` and ``xml:lang``
-scoping.  Documents with a DOCTYPE are refused (no external entities are
+``Collection``, ``rdf:li`` numbering, statements named by ``rdf:ID``, and
+``xml:base`` and ``xml:lang`` scoping.  Documents with a DOCTYPE are refused (no external entities are
 ever fetched), and so is anything that is not well-formed XML.
 
 Triples are ``(s, p, o, o_kind, o_datatype, o_lang)``; blank nodes are
@@ -39,6 +39,7 @@ class _Converter:
         self.triples: list[tuple] = []
         self.fresh = 0
         self.doc_base = base
+        self.ids: set[str] = set()
 
     def bnode(self) -> str:
         self.fresh += 1
@@ -49,6 +50,14 @@ class _Converter:
             return ref
         return urljoin(base, ref)
 
+    def named(self, base, ident: str) -> str:
+        """The IRI that an ``rdf:ID`` gives; a document may give it once."""
+        iri = self.resolve(base, "#" + ident)
+        if iri in self.ids:
+            raise RdfSyntaxError(f"rdf:ID {ident!r} is given twice")
+        self.ids.add(iri)
+        return iri
+
     def scope(self, el, base, lang):
         b = el.get(_XML + "base")
         if b is not None:
@@ -61,13 +70,10 @@ class _Converter:
     def emit(self, s, p, o, kind, dt="", lang=""):
         self.triples.append((s, p, o, kind, dt if kind == "literal" else "", lang if kind == "literal" else ""))
 
-    def literal(self, s, p, text, dt, lang):
+    def literal(self, text, dt, lang) -> tuple:
         if dt:
-            self.emit(s, p, text, "literal", dt, "")
-        elif lang:
-            self.emit(s, p, text, "literal", V.RDF_LANGSTRING, lang)
-        else:
-            self.emit(s, p, text, "literal", V.XSD_STRING, "")
+            return (text, "literal", dt, "")
+        return (text, "literal", V.RDF_LANGSTRING, lang) if lang else (text, "literal", V.XSD_STRING, "")
 
     def node_element(self, el, base, lang) -> tuple[str, str]:
         base, lang = self.scope(el, base, lang)
@@ -77,14 +83,14 @@ class _Converter:
         if about is not None:
             subj, kind = self.resolve(base, about), "iri"
         elif ident is not None:
-            subj, kind = self.resolve(base, "#" + ident), "iri"
+            subj, kind = self.named(base, ident), "iri"
         elif node_id is not None:
             subj, kind = "_:" + node_id, "bnode"
         else:
             subj, kind = self.bnode(), "bnode"
         if el.tag != _R + "Description":
             self.emit(subj, V.RDF_TYPE, _iri(el.tag), "iri")
-        self.property_attributes(el, subj, lang)
+        self.property_attributes(el, subj, base, lang)
         li = 0
         for child in el:
             if child.tag == _R + "li":
@@ -95,23 +101,33 @@ class _Converter:
             self.property_element(child, subj, pred, base, lang)
         return subj, kind
 
-    def property_attributes(self, el, subj, lang):
+    def property_attributes(self, el, subj, base, lang):
         for name, value in el.attrib.items():
             if name in _SYNTAX_ATTRS or name.startswith(_XML) or not name.startswith("{"):
                 continue
             pred = _iri(name)
             if pred == V.RDF_TYPE:
-                self.emit(subj, pred, value, "iri")
+                self.emit(subj, pred, self.resolve(base, value), "iri")
             else:
-                self.literal(subj, pred, value, "", lang)
+                self.emit(subj, pred, *self.literal(value, "", lang))
 
     def property_element(self, el, subj, pred, base, lang):
         base, lang = self.scope(el, base, lang)
+        value = self.property_value(el, base, lang)
+        self.emit(subj, pred, *value)
+        if el.get(_R + "ID") is not None:
+            statement = self.named(base, el.get(_R + "ID"))
+            self.emit(statement, V.RDF_TYPE, V.RDF + "Statement", "iri")
+            self.emit(statement, V.RDF + "subject", subj, "bnode" if subj.startswith("_:") else "iri")
+            self.emit(statement, V.RDF + "predicate", pred, "iri")
+            self.emit(statement, V.RDF + "object", *value)
+
+    def property_value(self, el, base, lang) -> tuple:
+        """The object that a property element states: value, kind, and a literal's datatype and language."""
         parse_type = el.get(_R + "parseType")
         children = list(el)
         if parse_type == "Resource":
             node = self.bnode()
-            self.emit(subj, pred, node, "bnode")
             li = 0
             for child in children:
                 if child.tag == _R + "li":
@@ -120,35 +136,29 @@ class _Converter:
                 else:
                     p2 = _iri(child.tag)
                 self.property_element(child, node, p2, base, lang)
-            return
+            return node, "bnode"
         if parse_type == "Literal":
             inner = (el.text or "") + "".join(ET.tostring(c, encoding="unicode") for c in children)
-            self.emit(subj, pred, inner, "literal", V.RDF + "XMLLiteral", "")
-            return
+            return inner, "literal", V.RDF + "XMLLiteral", ""
         if parse_type == "Collection":
             items = [self.node_element(c, base, lang) for c in children]
             if not items:
-                self.emit(subj, pred, V.RDF + "nil", "iri")
-                return
+                return V.RDF + "nil", "iri"
             cells = [self.bnode() for _ in items]
-            self.emit(subj, pred, cells[0], "bnode")
             for k, (value, kind) in enumerate(items):
                 self.emit(cells[k], V.RDF + "first", value, kind)
                 if k + 1 < len(cells):
                     self.emit(cells[k], V.RDF + "rest", cells[k + 1], "bnode")
                 else:
                     self.emit(cells[k], V.RDF + "rest", V.RDF + "nil", "iri")
-            return
+            return cells[0], "bnode"
         if parse_type is not None:
             inner = (el.text or "") + "".join(ET.tostring(c, encoding="unicode") for c in children)
-            self.emit(subj, pred, inner, "literal", V.RDF + "XMLLiteral", "")
-            return
+            return inner, "literal", V.RDF + "XMLLiteral", ""
         if children:
             if len(children) != 1 or (el.text or "").strip():
                 raise RdfSyntaxError("a property element holds one node element")
-            value, kind = self.node_element(children[0], base, lang)
-            self.emit(subj, pred, value, kind)
-            return
+            return self.node_element(children[0], base, lang)
         resource, node_id = el.get(_R + "resource"), el.get(_R + "nodeID")
         others = [n for n in el.attrib if n not in _SYNTAX_ATTRS and not n.startswith(_XML) and n.startswith("{")]
         if resource is not None or node_id is not None or others:
@@ -160,11 +170,10 @@ class _Converter:
                 obj, kind = "_:" + node_id, "bnode"
             else:
                 obj, kind = self.bnode(), "bnode"
-            self.emit(subj, pred, obj, kind)
-            self.property_attributes(el, obj, lang)
-            return
+            self.property_attributes(el, obj, base, lang)
+            return obj, kind
         dt = el.get(_R + "datatype")
-        self.literal(subj, pred, el.text or "", self.resolve(base, dt) if dt else "", lang)
+        return self.literal(el.text or "", self.resolve(base, dt) if dt else "", lang)
 
 
 def parse_rdfxml(text: str, base: str | None = None) -> list[tuple]:

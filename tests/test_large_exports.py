@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from graphloom.operators import entities as E
 from graphloom.plans import exports
 from graphloom.sinks import rdf as RS
 
@@ -21,3 +24,13 @@ def test_health_documents_are_laid_out_from_the_computed_graph(spark, sf0001, sc
     assert sources and all(f.endswith(".parquet") for f in sources)
     counts = {r["format"]: r["count"] for r in back.groupBy("format").count().collect()}
     assert counts["nt"] == counts["ttl"] > 0
+
+
+def test_parts_grow_with_the_records_and_hold_whole_subjects(spark, monkeypatch):
+    monkeypatch.setattr(E, "RECORDS_PER_TASK", 10)
+    records = spark.range(400).select((F.col("id") % 150).cast("string").alias("s"), "id")
+    kept = E.kept_by_subject(records)
+    assert kept.count() == 400
+    parts = kept.select("s", F.spark_partition_id().alias("part"))
+    assert kept.rdd.getNumPartitions() == 40
+    assert parts.distinct().count() == 150

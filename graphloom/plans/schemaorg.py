@@ -19,7 +19,7 @@ from graphloom.functions.terms import (
     union_triples,
 )
 from graphloom.operators import entities as E
-from graphloom.session import ensure_checkpoint_dir, read_table
+from graphloom.session import read_table
 
 S = V.SCHEMA
 CATALOG = V.BASE_URI + "catalogue"
@@ -157,10 +157,8 @@ def access_publishers(ds: DataFrame, *, distinct: bool = True, paged: bool = Fal
 
 def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = HOME) -> DataFrame:
     """Catalog, datasets, publishers, downloads and contact points."""
-    # Several node jobs read the dataset records: compute them once and
-    # checkpoint them to the shared folder.
-    ensure_checkpoint_dir(records.sparkSession)
-    ds = dataset_records(records).checkpoint()
+    # Several node jobs read the dataset records.
+    ds = E.kept_by_subject(dataset_records(records))
     cat = F.lit(catalog)
     head = emit(
         ds.select("s"),
@@ -197,7 +195,7 @@ def schemaorg_access_publishers(spark: SparkSession, tables_dir: str) -> DataFra
     r = read_table(spark, tables_dir, "resources").select(
         "id", "name", "website", "type", "accessRights", "dataAccessConditions", "dataUseConditions", "publisher"
     )
-    return access_publishers(dataset_records(r))
+    return access_publishers(E.kept_by_subject(dataset_records(r)))
 
 
 def export_schemaorg_graph(spark: SparkSession, tables_dir: str, catalog: str = CATALOG) -> DataFrame:

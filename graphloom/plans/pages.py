@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from graphloom.functions import sqlparts as P
 from graphloom.functions.terms import union_triples
+from graphloom.operators import entities as E
 from graphloom.plans import schemaorg as SO
-from graphloom.session import ensure_checkpoint_dir, read_table, saved
+from graphloom.session import read_table, saved
 from graphloom.sinks.rdf import page_documents
 
 
@@ -19,8 +20,7 @@ def dataset_pages(records: DataFrame) -> DataFrame:
     download stated for it, but nothing that other datasets say about a
     shared publisher.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    ds = SO.dataset_records(records).checkpoint()
+    ds = E.kept_by_subject(SO.dataset_records(records))
     jobs = (SO.dataset_nodes, SO.contact_points, SO.access_publishers)
     triples = union_triples(*(job(ds, distinct=False, paged=True) for job in jobs), keep=("page",))
     return page_documents(triples, ("schema",))

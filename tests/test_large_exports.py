@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from graphloom.operators import entities as E
-from graphloom.plans import exports
+from graphloom.plans import dcat, exports
 from graphloom.sinks import rdf as RS
 
 
@@ -34,3 +34,11 @@ def test_parts_grow_with_the_records_and_hold_whole_subjects(spark, monkeypatch)
     parts = kept.select("s", F.spark_partition_id().alias("part"))
     assert kept.rdd.getNumPartitions() == 40
     assert parts.distinct().count() == 150
+
+
+def test_the_table_is_joined_without_broadcasts(spark):
+    fields = "id string, name string, description string, website string, contactEmail string"
+    records = spark.createDataFrame([("a", "A", "first", None, "a@example.org"), ("b", "B", "second", None, None)], fields)
+    table = dcat.dcat_table(records)
+    assert sorted(r["id"] for r in table.collect()) == ["a", "b"]
+    assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from graphloom.operators import entities as E
 from graphloom.plans import dcat, exports
 from graphloom.sinks import rdf as RS
+from graphloom.sources import documents as D
 
 
 def test_health_documents_are_laid_out_from_the_computed_graph(spark, sf0001, scratch, monkeypatch):
@@ -42,3 +44,10 @@ def test_the_table_is_joined_without_broadcasts(spark):
     table = dcat.dcat_table(records)
     assert sorted(r["id"] for r in table.collect()) == ["a", "b"]
     assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_document_is_passed_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(D, "_FLUSH_ROWS", 10)
+    text = "".join(f'<http://example.org/{i}> <http://example.org/p> "{i}" .\n' for i in range(25))
+    docs = pd.DataFrame({"doc": ["d"], "fmt": ["turtle"], "content": [text], "base": [None]})
+    assert [len(piece) for piece in D._parse_documents([docs])] == [10, 10, 5]

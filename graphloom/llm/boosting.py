@@ -8,19 +8,20 @@ import numpy as np
 class BoostedTrees:
     """Regression trees fitted in turn to the errors of a logistic score."""
 
-    def __init__(self, rounds: int = 40, depth: int = 3, pace: float = 0.3, least_weight: float = 2.0, bins: int = 16):
-        self.rounds, self.depth, self.pace, self.least_weight, self.bins = rounds, depth, pace, least_weight, bins
+    def __init__(self, rounds: int = 40, depth: int = 3, pace: float = 0.3, least_weight: float = 2.0):
+        self.rounds, self.depth, self.pace, self.least_weight = rounds, depth, pace, least_weight
         self.trees: list[list[tuple[int, float, float]]] = []
         self.start = 0.0
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        mean = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
+    def fit(self, rows: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> BoostedTrees:
+        """Learn from rows that each stand for ``counts`` examples; a feature should have few different values."""
+        mean = np.clip(np.average(labels, weights=counts), 1e-3, 1 - 1e-3)
         self.start = float(np.log(mean / (1 - mean)))
         score = np.full(len(rows), self.start)
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, self.bins)[:-1])) for column in rows.T]
+        cuts = [np.unique(column)[:-1] for column in rows.T]
         for _ in range(self.rounds):
             chance = 1 / (1 + np.exp(-score))
-            tree = self.grow(rows, labels - chance, chance * (1 - chance) + 1e-6, cuts)
+            tree = self.grow(rows, counts * (labels - chance), counts * (chance * (1 - chance) + 1e-6), cuts)
             self.trees.append(tree)
             score += self.predicted(tree, rows)
         return self

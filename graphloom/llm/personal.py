@@ -5,16 +5,17 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm.boosting import BoostedTrees
-from graphloom.session import read_table
+from graphloom.session import read_table, saved
 
 KINDS = ("email", "ip", "card", "phone", "contact")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -153,27 +154,50 @@ class PersonalDataFinder:
         return sure, sorted([*sure, *chosen])
 
 
+def round_up(value: Column, places: list[float]) -> Column:
+    return F.array_min(F.filter(F.lit(places), lambda place: place >= value))
+
+
+def coarsened(examples: DataFrame, most_rows: int) -> DataFrame:
+    """Merge equal ``examples`` (``test``, ``right``, ``features``, ``n``), their features rounded up to quantiles.
+
+    The quantiles are as fine as ``most_rows`` different rows allow, and
+    ``n`` still counts every example.
+    """
+    width = len(features("", 0, 0))
+    for parts in (16, 8, 4, 2, 1):
+        shares = [i / parts for i in range(parts + 1)]
+        columns = [F.percentile(F.col("features")[i], shares, F.col("n")) for i in range(width)]
+        places = examples.agg(F.array(*columns)).first()[0]
+        if places[0] is None:
+            return examples
+        rounded = [round_up(F.col("features")[i], sorted(set(ends))) for i, ends in enumerate(places)]
+        merged = examples.groupBy("test", "right", F.array(*rounded).alias("features")).agg(F.sum("n").alias("n"))
+        merged = saved(merged, "personal-data-examples")
+        if merged.count() <= most_rows:
+            break
+    return merged
+
+
 def train_finder(texts: DataFrame, most_rows: int = 40_000, precision: float = 0.98) -> PersonalDataFinder:
-    """Fit the trees on the candidates of about ``most_rows`` texts, picked by a hash.
+    """Fit the trees on the candidates of all texts.
 
     What the fixed rules find is written back into its text as people
     disguise it: signs spelled out, country codes left off, digits grouped.
     The candidates found there are examples of personal data; candidates of
-    the untouched texts that overlap no rule's span are counterexamples.  A
-    third of them calibrates the threshold: the least score from which on
-    ``precision`` of the candidates are right.  Without enough examples only
-    the fixed rules apply.  Reruns give the same trees.
+    the untouched texts that overlap no rule's span are counterexamples.  Those
+    of a third of the texts calibrate the threshold: the least score from
+    which on ``precision`` of the candidates are right.  Every example counts;
+    alike ones are merged into at most about ``most_rows`` weighted rows.
+    Without enough examples only the fixed rules apply.  Reruns give the same
+    trees.
     """
-    share = min(1.0, most_rows / max(1, texts.count()))
-    picked = texts.select("text").where("text is not null").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30))
-    )
     finder = PersonalDataFinder()
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows: list[tuple[bool, list[float]]] = []
-            for text in batch["text"]:
+            seen: Counter[tuple[bool, bool, tuple[float, ...]]] = Counter()
+            for text, test in zip(batch["text"], batch["test"]):
                 sure, loose = finder.candidates(text)
                 for s, kind, e in sure:
                     other = disguised(text[s:e], KINDS[kind])
@@ -181,25 +205,28 @@ def train_finder(texts: DataFrame, most_rows: int = 40_000, precision: float = 0
                         near = text[max(0, s - 80) : s] + other + text[e : e + 80]
                         start = min(s, 80)
                         found = [x for x in loose_spans(near) if abs(x[0] - start) + abs(x[1] - start - len(other)) <= 2]
-                        rows += [(True, features(near, *x)) for x in found[:1]]
+                        seen.update((test, True, tuple(features(near, *x))) for x in found[:1])
                 apart = ((s, e) for s, _, e in loose if all(e <= a or b <= s for a, _, b in sure))
-                rows += [(False, features(text, s, e)) for s, e in apart]
-            found = pd.Series([list(map(float, r[1])) for r in rows], dtype=object)
-            yield pd.DataFrame({"right": pd.Series([r[0] for r in rows], dtype=bool), "features": found})
-
-    seen = picked.mapInPandas(examples, "right boolean, features array<double>")
-    seen = seen.orderBy(F.xxhash64("features", "right"), "features").limit(most_rows).collect()
-    right = np.array([r.right for r in seen], float)
-    if len(seen) < 60 or not 20 <= right.sum() <= len(seen) - 20:
+                seen.update((test, False, tuple(features(text, s, e))) for s, e in apart)
+            rows = [(test, right, list(map(float, row)), n) for (test, right, row), n in seen.items()]
+            yield pd.DataFrame(rows, columns=["test", "right", "features", "n"])
+
+    parted = texts.where("text is not null").select("text", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("test"))
+    found = parted.mapInPandas(examples, "test boolean, right boolean, features array<double>, n long")
+    found = saved(found.groupBy("test", "right", "features").agg(F.sum("n").alias("n")), "personal-data-candidates")
+    seen = sorted(coarsened(found, most_rows).collect())
+    test, right, weight = (np.array([r[c] for r in seen], float) for c in ("test", "right", "n"))
+    if weight.sum() < 60 or not 20 <= weight @ right <= weight.sum() - 20:
         return finder
-    rows = np.array([r.features for r in seen])
-    test = np.arange(len(rows)) % 3 == 0
-    trees = BoostedTrees().fit(rows[~test], right[~test])
+    rows, test = np.array([r.features for r in seen]), test == 1
+    trees = BoostedTrees().fit(rows[~test], right[~test], weight[~test])
     chance = trees.chance(rows[test])
     order = np.argsort(-chance, kind="stable")
-    share_right = right[test][order].cumsum() / np.arange(1, test.sum() + 1)
-    good = np.nonzero(share_right >= precision)[0]
-    return PersonalDataFinder(trees, max(0.5, float(chance[order][good[-1]]))) if len(good) else finder
+    chance, weight = chance[order], weight[test][order]
+    share_right = (weight * right[test][order]).cumsum() / weight.cumsum()
+    # Equal scores are selected together.
+    good = np.nonzero((share_right >= precision) & (np.diff(chance, append=-1.0) < 0))[0]
+    return PersonalDataFinder(trees, max(0.5, float(chance[good[-1]]))) if len(good) else finder
 
 
 def span_text(spans: list[Span]) -> str:

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphloom.llm import credentials, divergence, jaccard, language, personal, ranked, simhash
 
@@ -180,6 +181,16 @@ def test_disguised_personal_data_is_found(spark):
     assert caught >= 270 and added <= 15
 
 
+def test_rare_personal_data_of_many_texts_is_learnt(spark):
+    # Made-up addresses: 45 in 180,000 texts.
+    address = F.concat(F.lit("write to anna."), F.col("id"), F.lit("@mail.example.org today"))
+    other = F.when(F.col("id") % 100 == 1, F.concat(F.lit("item 12 34 56 of "), F.col("id")))
+    text = F.when(F.col("id") % 4000 == 0, address).otherwise(F.coalesce(other, F.lit("nothing")))
+    finder = personal.train_finder(spark.range(180_000).select(text.alias("text")))
+    text = "write to anna.7000 at mail dot example dot org today"
+    assert [text[s:e] for s, _, e in finder.find(text)[1]] == ["anna.7000 at mail dot example dot org"]
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(i, prose(random.Random(i), 30), "en") for i in range(20)], "doc_id long, text string, lang string")
     model = language.train_languages(docs)

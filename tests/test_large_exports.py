@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from graphloom.operators import entities as E
-from graphloom.plans import dcat, exports
+from graphloom.plans import dcat, exports, health
 from graphloom.sinks import rdf as RS
 from graphloom.sources import documents as D
 
@@ -38,6 +38,15 @@ def test_parts_grow_with_the_records_and_hold_whole_subjects(spark, monkeypatch)
     assert parts.distinct().count() == 150
 
 
+def test_access_statements_stay_dealt_out_by_subject(spark, sf0001):
+    fields = ["id", "name", "website", "accessRights", "dataUseConditions", "dataAccessConditions", "dataAccessFee"]
+    records = spark.read.parquet(os.path.join(sf0001, "resources.parquet")).select(*fields)
+    statements = health.access_statements(E.kept_by_subject(health.dataset_records(records)))
+    assert statements.count() == statements.distinct().count() > 0
+    plan = statements._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_the_table_is_joined_without_broadcasts(spark):
     fields = "id string, name string, description string, website string, contactEmail string"
     records = spark.createDataFrame([("a", "A", "first", None, "a@example.org"), ("b", "B", "second", None, None)], fields)

@@ -148,4 +148,5 @@ def merge_catalog_uploads(spark: SparkSession, tables_dir: str, out_dir: str | N
         D.read_rdf(spark, folder, MERGED_FORMATS[name]).select(F.lit(name).alias("format"), *TRIPLE_COLUMNS)
         for name, folder in folders.items()
     ]
-    return reduce(DataFrame.unionByName, copies).distinct()
+    # The triples of each copy are distinct already.
+    return reduce(DataFrame.unionByName, copies)

@@ -37,22 +37,28 @@ from graphloom.sources.documents import read_rdf
 WINDOW_SINCE = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 WINDOW_UNTIL = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
+# Changes of one micro-batch when a whole feed is exported: enough to keep a cluster busy.
+BATCH_BYTES = 256 << 20
+
 
 def change_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                       max_files_per_trigger: int = 1, recursive: bool = False) -> DataFrame:
+                       max_files_per_trigger: int = 1, recursive: bool = False,
+                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files of a change-feed folder, oldest first.
 
     ``recursive`` also picks up files in subfolders (one folder per landed
-    load, as Spark writers make them).
+    load, as Spark writers make them).  ``max_bytes_per_trigger`` sizes the
+    micro-batches by bytes, not by files.
     """
     def reader(r):
         r = r.option("pathGlobFilter", pattern)
         return r.option("recursiveFileLookup", "true") if recursive else r
 
     schema = reader(spark.read).parquet(folder).schema
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader(spark.readStream.schema(schema))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(folder)
     )
@@ -102,7 +108,7 @@ def stream_incremental_export(spark: SparkSession, tables_dir: str, since=None,
     base = out_dir or fresh_dir(spark, "incremental-export")
     # The feed may be one file or, as any large table, a folder of part files.
     # A stream takes a plain path for a folder, but a glob matches either.
-    changes = change_feed_stream(spark, f"{tables_dir.rstrip('/')}/resource_updates.parque[t]")
+    changes = change_feed_stream(spark, f"{tables_dir.rstrip('/')}/resource_updates.parque[t]", max_bytes_per_trigger=BATCH_BYTES)
     query = start_incremental_export(changes, f"{base}/batches", f"{base}/checkpoint", since, until)
     query.awaitTermination()
     return published_triples(spark, f"{base}/batches")

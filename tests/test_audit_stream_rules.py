@@ -211,6 +211,17 @@ def test_stream_restarts_without_loss_or_repeats(spark):
     assert first < got
 
 
+def test_small_files_of_a_feed_share_a_batch(spark, scratch):
+    # Changes made up for the test.
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(str(n), "upsert", t, f"Study {n}", None, None) for n in range(6)]
+    cols = "resource_id string, change_type string, mg_updatedOn timestamp, name string, description string, website string"
+    spark.createDataFrame(rows, cols).repartition(3).write.parquet(f"{scratch}/small-files/resource_updates.parquet")
+    found = INC.stream_incremental_export(spark, f"{scratch}/small-files", out_dir=f"{scratch}/small-files-out")
+    assert found.select("s").distinct().count() == 6
+    assert [d for d in os.listdir(f"{scratch}/small-files-out/batches") if d.startswith("batch=")] == ["batch=0"]
+
+
 def test_health_graph_audit_matches_a_count_in_python(spark, sf0001):
     from graphloom.plans.health import export_health_graph
 

@@ -10,6 +10,7 @@ components don't depend on each other and are labelled in parallel.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -31,6 +32,9 @@ SHORT = {"\\": "\\\\", '"': '\\"', "\b": "\\b", "\t": "\\t", "\n": "\\n", "\f":
 ESCAPED = SHORT | {chr(c): f"\\u{c:04X}" for c in [*range(0x20), 0x7F, 0xFFFE, 0xFFFF] if chr(c) not in SHORT}
 NEEDS_ESCAPE = r'[\x00-\x1f\x7f"\\\x{fffe}\x{ffff}]'
 
+# Lines of the canonical text that are packed together for its hash.
+BLOCK_LINES = 10_000
+
 
 class TooAlike(RuntimeError):
     """Blank nodes cannot be told apart within the allowed number of steps."""
@@ -225,20 +229,28 @@ def write_canonical(lines: DataFrame, path: str) -> DataFrame:
 
     ``path`` gets the table ``lines``, the text files ``graph`` and a one-line
     JSON file in ``summary`` with ``sha256``, the hash of all text in order.
-    Such a hash has to see the text from start to end, so one task streams
-    through the sorted lines; it holds one batch at a time.
+    Such a hash has to see the text from start to end, so one task reads it
+    all, in compressed blocks of :data:`BLOCK_LINES` lines that many tasks
+    made; it unpacks one block at a time.
     """
     spark = lines.sparkSession
     lines.write.parquet(f"{path}/lines")
     written = spark.read.schema(lines.schema).parquet(f"{path}/lines")
     written.orderBy("line_no").select("line").write.text(f"{path}/graph")
 
+    def packed(block: pd.DataFrame) -> pd.DataFrame:
+        text = "".join(line + "\n" for line in block.sort_values("line_no")["line"])
+        return pd.DataFrame({"block": block["block"].iloc[:1], "text": [zlib.compress(text.encode())]})
+
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = sha256()
         for batch in batches:
-            state.update("".join(line + "\n" for line in batch["line"]).encode())
+            for text in batch["text"]:
+                state.update(zlib.decompress(text))
         yield pd.DataFrame({"sha256": [state.hexdigest()]})
 
-    one = written.repartition(1).sortWithinPartitions("line_no").select("line")
+    number = F.floor((F.col("line_no") - 1) / F.lit(BLOCK_LINES)).alias("block")
+    blocks = written.select(number, "line_no", "line").groupBy("block").applyInPandas(packed, "block long, text binary")
+    one = saved(blocks, "packed-lines").repartition(1).sortWithinPartitions("block").select("text")
     one.mapInPandas(digest, "sha256 string").write.json(f"{path}/summary")
     return written

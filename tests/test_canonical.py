@@ -1,6 +1,7 @@
 """Canonical graphs against a plain, sequential version of the standard's steps."""
 
 import json
+import os
 import random
 from collections import defaultdict
 from glob import glob
@@ -10,8 +11,10 @@ from itertools import permutations
 import pytest
 
 import brute as B
+from graphloom.operators import canonical
 from graphloom.operators.canonical import TooAlike, canonical_lines, write_canonical
 from graphloom.plans.graph import canonicalize_dump_graph
+from graphloom.session import fresh_dir
 from test_graph import _lines
 
 COLUMNS = "s string, p string, o string, o_kind string, o_datatype string, o_lang string"
@@ -155,3 +158,14 @@ def test_written_graph_and_its_hash(spark, scratch):
     assert text == "".join(line + "\n" for line in plain_canonical(triples))
     summary = "".join(open(f).read() for f in glob(scratch + "/out/summary/part-*"))
     assert json.loads(summary) == {"sha256": sha(text)}
+
+
+def test_the_hash_reads_packed_blocks_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(canonical, "BLOCK_LINES", 7)
+    numbered = [(n, f"line {n} ü") for n in range(1, 101)]
+    lines = spark.createDataFrame(numbered, "line_no long, line string").repartition(5)
+    write_canonical(lines, f"{scratch}/packed")
+    [summary] = [json.loads(line) for f in glob(f"{scratch}/packed/summary/*.json") for line in open(f)]
+    assert summary == {"sha256": sha("".join(f"{line}\n" for _, line in numbered))}
+    blocks = glob(f"{os.path.dirname(fresh_dir(spark, 'x'))}/packed-lines-*")
+    assert 15 in [spark.read.parquet(b).count() for b in blocks]

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from graphloom import vocab as V
 from graphloom.functions import terms
+from graphloom.operators import shapes as SH
 from graphloom.sources import documents as D
 
 
@@ -17,3 +19,14 @@ def test_repeats_are_removed_in_parts_that_grow_with_the_files(spark, scratch, m
     triples = D.read_rdf(spark, os.path.join(scratch, "nt"), "ntriples")
     assert triples.count() == 900
     assert triples.rdd.getNumPartitions() == 10
+
+
+def test_values_that_many_nodes_share_are_not_sorted(spark):
+    # A concept that all datasets share, made up for the test.
+    kind = V.DCAT + "Dataset"
+    rows = [(f"d:{n}", p, o, "iri", "", "") for n in range(50) for p, o in ((V.RDF_TYPE, kind), (V.DCAT + "theme", "c:1"))]
+    triples = spark.createDataFrame(rows, terms.TRIPLE_SCHEMA)
+    rule = {"constraint_id": 1, "target_class": kind, "path": V.DCAT + "theme", "severity": "Violation", "class_iri": V.SKOS + "Concept"}
+    failed = SH.failures(triples, SH.constraint_table(spark, [rule]))
+    assert failed.count() == 50
+    assert "ShuffledHashJoin" in failed._jdf.queryExecution().executedPlan().toString()

@@ -27,6 +27,8 @@ HOME = V.BASE_URI
 CATALOG_NAME = "Catalogue"
 CATALOG_DESCRIPTION = "Catalogue datasets (Schema.org export)"
 PUBLISHER_NS = V.BASE_URI + "publisher/"
+# About the triples that a record states.
+TRIPLES_PER_RECORD = 40
 
 
 def _s() -> Column:
@@ -175,7 +177,7 @@ def schemaorg_graph(records: DataFrame, *, catalog: str = CATALOG, home: str = H
     )
     # Parts may repeat triples; the one distinct over the union removes them all.
     return union_triples(head, dataset_nodes(ds, distinct=False), access_publishers(ds, distinct=False),
-                         contact_points(ds, distinct=False))
+                         contact_points(ds, distinct=False), expected=ds.count() * TRIPLES_PER_RECORD)
 
 
 def schemaorg_dataset_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions import terms
+from graphloom.operators import entities as E
 from graphloom.operators import shapes as SH
+from graphloom.plans import schemaorg
 from graphloom.sources import documents as D
 
 
@@ -21,6 +25,17 @@ def test_repeats_are_removed_in_parts_that_grow_with_the_files(spark, scratch, m
     assert triples.rdd.getNumPartitions() == 10
 
 
+@pytest.mark.parametrize("plan", [schemaorg.schemaorg_graph])
+def test_exported_graphs_have_parts_that_grow_with_the_records(spark, sf0001, monkeypatch, plan):
+    records = E.with_subject(spark.read.parquet(os.path.join(sf0001, "resources.parquet")))
+    monkeypatch.setattr(terms, "ROWS_PER_PART", 400)
+    graph = plan(records)
+    text = graph._jdf.queryExecution().optimizedPlan().toString()
+    parts = max(int(n) for n in re.findall(r"RepartitionByExpression \[s#\d+, p#.*\], (\d+)", text))
+    titled = schemaorg.dataset_records(records).count()
+    assert parts >= titled // 10
+
+
 def test_values_that_many_nodes_share_are_not_sorted(spark):
     # A concept that all datasets share, made up for the test.
     kind = V.DCAT + "Dataset"

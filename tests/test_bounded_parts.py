@@ -12,7 +12,7 @@ from graphloom import vocab as V
 from graphloom.functions import terms
 from graphloom.operators import entities as E
 from graphloom.operators import shapes as SH
-from graphloom.plans import schemaorg
+from graphloom.plans import health, schemaorg
 from graphloom.sources import documents as D
 
 
@@ -25,7 +25,7 @@ def test_repeats_are_removed_in_parts_that_grow_with_the_files(spark, scratch, m
     assert triples.rdd.getNumPartitions() == 10
 
 
-@pytest.mark.parametrize("plan", [schemaorg.schemaorg_graph])
+@pytest.mark.parametrize("plan", [health.health_graph, schemaorg.schemaorg_graph])
 def test_exported_graphs_have_parts_that_grow_with_the_records(spark, sf0001, monkeypatch, plan):
     records = E.with_subject(spark.read.parquet(os.path.join(sf0001, "resources.parquet")))
     monkeypatch.setattr(terms, "ROWS_PER_PART", 400)

@@ -96,7 +96,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 class ShapeCheck:
     """One validation run over a graph; see :func:`validate_shapes`."""
 
-    def __init__(self, triples: DataFrame, rules: list[Rule], targets: list[Target]):
+    def __init__(self, triples: DataFrame, rules: list[Rule], targets: list[Target], distinct: bool = True):
         for r in rules:
             if r.component not in COMPONENTS:
                 raise ValueError(f"unknown component {r.component!r}")
@@ -109,7 +109,7 @@ class ShapeCheck:
         ensure_checkpoint_dir(self.spark)
         self.levels = shape_levels([*rules, *(Rule(t.shape, "And") for t in targets)])
         self.triples = triples
-        self.graph = edges(triples).distinct().checkpoint()
+        self.graph = (edges(triples).distinct() if distinct else edges(triples)).checkpoint()
         self.targets = targets
         self.rules = [(i, r, "" if r.path is None else str(r.path)) for i, r in enumerate(rules)]
 
@@ -162,39 +162,50 @@ class ShapeCheck:
 
     def run(self) -> DataFrame:
         """All failures of the targeted nodes: ``shape``, ``focus``, ``component``, ``path`` and ``value`` (terms)."""
-        targeted = focus = self.targeted()
-        highest = max(self.levels.values(), default=0)
-        for level in range(highest, 0, -1):
-
-            def referring(r: Rule, level: int = level) -> bool:
-                return r.component in REFERRING and self.levels[r.shape] == level
-
-            values = self.reached(focus, referring)
-            if values is None:
+        targeted = self.targeted()
+        asked, levels = [targeted], []
+        for level in range(max(self.levels.values(), default=0), -1, -1):
+            shapes = {r.shape for _, r, _ in self.rules if self.levels[r.shape] == level}
+            if not shapes:
                 continue
-            asked = values.join(self.rows(referring), ["shape", "path"]).select(F.explode("members").alias("shape"), F.col("value").alias("focus"))
-            focus = focus.unionByName(asked).distinct().checkpoint()
+            focus = _union(asked).where(F.col("shape").isin(*shapes)).distinct().checkpoint()
+            values = self.reached(focus, lambda r, shapes=shapes: r.shape in shapes and r.component != "Closed")
+            if values is not None:
+                # The same values are asked about here and checked below.
+                values = values.checkpoint()
+                referring = self.rows(lambda r, shapes=shapes: r.shape in shapes and r.component in REFERRING)
+                if referring is not None:
+                    members = values.join(referring, ["shape", "path"]).select(F.explode("members").alias("shape"), F.col("value").alias("focus"))
+                    asked.append(members)
+            levels.append((shapes, focus, values))
         failed, found = None, []
-        for level in range(highest + 1):
-            rules = {r.shape for _, r, _ in self.rules if self.levels[r.shape] == level}
-            if not rules:
-                continue
-            own = focus.where(F.col("shape").isin(*rules))
-            failures = self.failures(own, lambda r, rules=rules: r.shape in rules, failed).distinct().checkpoint()
+        for shapes, focus, values in reversed(levels):
+            # Shapes of different levels differ, so no failure is found twice.
+            failures = self.failures(focus, values, lambda r, shapes=shapes: r.shape in shapes, failed).distinct().checkpoint()
             found.append(failures)
             broken = failures.select("shape", "focus").distinct()
             failed = broken if failed is None else failed.unionByName(broken)
         if not found:
             return self.spark.createDataFrame([], "shape string, focus struct<value:string,kind:string,datatype:string,lang:string>, component string, path string, value struct<value:string,kind:string,datatype:string,lang:string>")
-        return _union(found).join(targeted, ["shape", "focus"], "left_semi")
-
-    def failures(self, focus: DataFrame, wanted: Callable[[Rule], bool], failed: DataFrame | None) -> DataFrame:
+        # A shape that no other one refers to is checked on its targets only.
+        own = {t.shape for t in self.targets}
+        referred = own & {m for _, r, _ in self.rules if r.component in REFERRING for m in r.members}
+        everything = _union(found)
+        out = everything.where(F.col("shape").isin(*(own - referred)))
+        if referred:
+            both = everything.where(F.col("shape").isin(*referred))
+            out = out.unionByName(both.join(targeted, ["shape", "focus"], "left_semi").select(*out.columns))
+        return out
+
+    def failures(self, focus: DataFrame, values: DataFrame | None, wanted: Callable[[Rule], bool], failed: DataFrame | None) -> DataFrame:
         """What fails among the rules of one level."""
-        values = self.reached(focus, lambda r: wanted(r) and r.component != "Closed")
-        parts = [] if values is None else self.value_failures(focus, values.checkpoint(), wanted, failed)
+        parts = [] if values is None else self.value_failures(focus, values, wanted, failed)
         closed = self.rows(lambda r: wanted(r) and r.component == "Closed")
         if closed is not None:
-            own = focus.join(closed, "shape").join(self.graph.withColumnRenamed("a", "focus"), "focus")
+            # Most triples have a predicate that every closed shape allows.
+            allowed = set.intersection(*(set(r.members) for _, r, _ in self.rules if wanted(r) and r.component == "Closed"))
+            graph = self.graph.where(~F.col("p").isin(*allowed)).withColumnRenamed("a", "focus")
+            own = focus.join(closed, "shape").join(graph, "focus")
             more = own.where(~F.array_contains("members", F.col("p")))
             parts.append(more.select("shape", "focus", "component", F.col("p").alias("path"), F.col("b").alias("value")))
         none = focus.limit(0).select("shape", "focus", F.lit("").alias("component"), F.lit("").alias("path"), F.col("focus").alias("value"))
@@ -303,7 +314,7 @@ class ShapeCheck:
         return parts
 
 
-def validate_shapes(triples: DataFrame, rules: list[Rule], targets: list[Target]) -> DataFrame:
+def validate_shapes(triples: DataFrame, rules: list[Rule], targets: list[Target], distinct: bool = True) -> DataFrame:
     """Every constraint that a targeted node fails, as distinct rows.
 
     Columns are ``shape``, ``focus``, ``component``, ``path`` and ``value``.
@@ -312,5 +323,6 @@ def validate_shapes(triples: DataFrame, rules: list[Rule], targets: list[Target]
     null for constraints on the node itself, and the unlisted predicate for
     ``Closed``. Classes are looked up as stated: pass a graph with its inferred
     types to count subclasses. The graph conforms if there are no rows.
+    ``distinct=False`` is for triples that are known to hold no repeats.
     """
-    return ShapeCheck(triples, rules, targets).run().select("shape", "focus", "component", "path", "value").distinct()
+    return ShapeCheck(triples, rules, targets, distinct).run().select("shape", "focus", "component", "path", "value")

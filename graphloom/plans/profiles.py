@@ -51,13 +51,15 @@ PROFILE_TARGETS = [
 ]
 
 
-def profile_report(triples: DataFrame, rules: list[Rule] | None = None, targets: list[Target] | None = None) -> DataFrame:
+def profile_report(triples: DataFrame, rules: list[Rule] | None = None, targets: list[Target] | None = None,
+                   distinct: bool = True) -> DataFrame:
     """Failures of a profile as ``focus``, ``component``, ``path`` and ``value`` texts.
 
     Only constraints that name a value of their own (``Closed`` and
-    ``Disjoint``) fill ``path`` and ``value``.
+    ``Disjoint``) fill ``path`` and ``value``. ``distinct=False`` is for triples
+    that are known to hold no repeats.
     """
-    found = validate_shapes(triples, PROFILE_RULES if rules is None else rules, PROFILE_TARGETS if targets is None else targets)
+    found = validate_shapes(triples, PROFILE_RULES if rules is None else rules, PROFILE_TARGETS if targets is None else targets, distinct)
     named = F.col("component").isin("Closed", "Disjoint")
     return found.select(
         F.col("focus.value").alias("focus"),
@@ -71,8 +73,9 @@ def validate_profile_shapes(spark: SparkSession, tables_dir: str, rules: list[Ru
                             targets: list[Target] | None = None) -> DataFrame:
     """The dump graph and what its axioms entail, checked against the catalogue profile."""
     stated = saved(dump_graph(spark, tables_dir), "dump-graph")
+    # Neither part holds repeats, and no entailed triple is a stated one.
     graph = union_triples(stated, rdfs_closure(stated), distinct=False)
-    return published_report(profile_report(graph, rules, targets), fresh_dir(spark, "profile-report"))
+    return published_report(profile_report(graph, rules, targets, distinct=False), fresh_dir(spark, "profile-report"))
 
 
 def contact_dataset_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

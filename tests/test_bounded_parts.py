@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from graphloom import vocab as V
 from graphloom.functions import terms
+from graphloom.operators import inference
 from graphloom.operators import entities as E
 from graphloom.operators import shapes as SH
 from graphloom.plans import health, schemaorg
@@ -45,3 +46,12 @@ def test_values_that_many_nodes_share_are_not_sorted(spark):
     failed = SH.failures(triples, SH.constraint_table(spark, [rule]))
     assert failed.count() == 50
     assert "ShuffledHashJoin" in failed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hierarchy_is_closed_once(spark, monkeypatch):
+    rows = [(f"c:{n}", V.RDFS + "subClassOf", f"c:{n + 1}", "iri", "", "") for n in range(4)] + [("x", V.RDF_TYPE, "c:0", "iri", "", "")]
+    closed, schema = [], inference._schema
+    monkeypatch.setattr(inference, "_schema", lambda graph: closed.append(1) or schema(graph))
+    entailed = inference.rdfs_closure(spark.createDataFrame(rows, terms.TRIPLE_SCHEMA))
+    assert {r.o for r in entailed.where("s = 'x'").collect()} == {"c:1", "c:2", "c:3", "c:4"}
+    assert len(closed) == 1

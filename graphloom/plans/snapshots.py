@@ -9,8 +9,19 @@ from graphloom.session import fresh_dir, read_table
 from graphloom.sources import envelope as EV
 
 
+# Saved pages that one task parses.
+PAGES_PER_PART = 50
+
+
+def saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved API pages, dealt out evenly: one part of a file can hold very many, and each is a long text to parse."""
+    pages = read_table(spark, tables_dir, "api_pages")
+    parts = max(spark.sparkContext.defaultParallelism, -(-pages.count() // PAGES_PER_PART))
+    return pages.repartition(parts, "page_id")
+
+
 def page_records(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return EV.envelope_records(read_table(spark, tables_dir, "api_pages"), keep=keep)
+    return EV.envelope_records(saved_pages(spark, tables_dir), keep=keep)
 
 
 def scan_json_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +31,7 @@ def scan_json_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_problem_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved pages that hold no record list, with the reason."""
-    return EV.envelope_problems(read_table(spark, tables_dir, "api_pages"))
+    return EV.envelope_problems(saved_pages(spark, tables_dir))
 
 
 def convert_snapshot_to_dcat(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -13,7 +14,7 @@ from graphloom.functions import terms
 from graphloom.operators import inference
 from graphloom.operators import entities as E
 from graphloom.operators import shapes as SH
-from graphloom.plans import health, schemaorg
+from graphloom.plans import health, schemaorg, snapshots
 from graphloom.sources import documents as D
 
 
@@ -48,6 +49,17 @@ def test_values_that_many_nodes_share_are_not_sorted(spark):
     assert "ShuffledHashJoin" in failed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_saved_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "PAGES_PER_PART", 4)
+    # Pages made up for the test, all in one row group.
+    body = json.dumps({"data": {"Resources": [{"id": "r1", "name": "Study"}]}})
+    spark.range(200).select(F.col("id").alias("page_id"), F.lit(body).alias("body")).coalesce(1).write.parquet(f"{scratch}/api_pages.parquet")
+    records = snapshots.scan_json_envelope(spark, scratch)
+    shares = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 200
+    assert max(shares) <= 20
+
+
 def test_a_hierarchy_is_closed_once(spark, monkeypatch):
     rows = [(f"c:{n}", V.RDFS + "subClassOf", f"c:{n + 1}", "iri", "", "") for n in range(4)] + [("x", V.RDF_TYPE, "c:0", "iri", "", "")]
     closed, schema = [], inference._schema

@@ -223,7 +223,7 @@ def scalar_field_triples(df: DataFrame, m: Mapping, s: Column) -> list[Column]:
     return pieces
 
 
-def lift_records(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
+def lift_records(df: DataFrame, m: Mapping = Mapping(), *, distinct: bool = True) -> DataFrame:
     """The canonical graph of records: type triple plus one triple per value.
 
     Records without a usable id are left out (see :func:`records_without_id`).
@@ -243,7 +243,7 @@ def lift_records(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:
         vals = merged_field(df.schema, None, paths)
         p = m.field_ns + derived
         pieces.append(F.transform(vals, _text_triple(s, p)))
-    return emit(df, pieces)
+    return emit(df, pieces, distinct=distinct)
 
 
 def records_without_id(df: DataFrame, m: Mapping = Mapping()) -> DataFrame:

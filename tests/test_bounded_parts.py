@@ -14,7 +14,7 @@ from graphloom.functions import terms
 from graphloom.operators import inference
 from graphloom.operators import entities as E
 from graphloom.operators import shapes as SH
-from graphloom.plans import health, schemaorg, snapshots
+from graphloom.plans import exports, health, schemaorg, snapshots
 from graphloom.sources import documents as D
 
 
@@ -60,6 +60,20 @@ def test_saved_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch, monkey
     assert max(shares) <= 20
 
 
+def test_every_written_graph_has_parts_that_grow_with_the_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(terms, "ROWS_PER_PART", 50)
+    # Records made up for the test; every one comes twice.
+    records = spark.range(200).select(
+        F.format_string("r%d", F.col("id") % 100).alias("id"), F.lit("Study").alias("name"), F.lit("text").alias("description"),
+        F.lit("https://example.org/").alias("website"), F.lit("a@example.org").alias("contactEmail"),
+    )
+    folders = exports.export_formats(records, scratch, ["nt", "canonical_nt"])
+    for path in folders.values():
+        assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 10
+        lines = [r.value for r in spark.read.text(path).collect()]
+        assert len(lines) == len(set(lines)) >= 500
+
+
 def test_a_hierarchy_is_closed_once(spark, monkeypatch):
     rows = [(f"c:{n}", V.RDFS + "subClassOf", f"c:{n + 1}", "iri", "", "") for n in range(4)] + [("x", V.RDF_TYPE, "c:0", "iri", "", "")]
     closed, schema = [], inference._schema

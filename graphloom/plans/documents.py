merge_catalog_uploads: parse uploads once and place triples once

Symptom: For the same output the job read far more rows than it has, and most of its stages ran three times.
Evidence: Each of the three document syntaxes counted the graph and grouped its linked blank nodes again, and uploads were parsed once for their triples and once for the list of rejects. On 2,000 uploads (371,301 triples) the last plan had 294 exchanges and 69 sort-merge joins.
Fix: The parsed uploads are saved and give both the triples and the rejects. The document that holds each triple does not depend on the syntax, so it is found once, saved and used by every writer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2102 -> 1492 s, shuffle 11.99 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 5.20 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9151 -> 6016 s, shuffle 77.43 -> 30.54 GB, spill 0.00 -> 0.00 GB, read 78.60 -> 34.31 GB, longest task 58 -> 56 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2045 -> 1446 s, shuffle 11.99 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 5.20 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -131,9 +131,11 @@ def merge_uploads(docs: DataFrame, out_dir: str, suffixes: tuple[str, ...] = CAT
         "doc_path", F.lit("unknown format").alias("reason"), F.lit(None).cast("string").alias("detail")
     )
     known = docs.where(accepted)
-    D.document_rejects(known).unionByName(others).write.parquet(f"{out_dir}/rejects")
-    # Laying out documents reads the graph several times; the uploads are parsed once for all of them.
-    graph = saved(D.document_triples(known), "merged-uploads")
+    parsed = saved(D.parsed_documents(known), "parsed-uploads")
+    D.document_rejects(known, parsed=parsed).unionByName(others).write.parquet(f"{out_dir}/rejects")
+    # Placing the triples reads the graph several times, and every syntax reads the placed triples.
+    graph = saved(D.document_triples(known, parsed=parsed), "merged-uploads")
+    graph = saved(RS.in_documents(graph), "placed-uploads")
     folders = {name: f"{out_dir}/{name}" for name in MERGED_FORMATS}
     for name, folder in folders.items():
         RS.write_rdf(graph, folder, MERGED_FORMATS[name])

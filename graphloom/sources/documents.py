@@ -120,23 +120,35 @@ def _prepare(docs: DataFrame, path_col: str, content_col: str, fmt: str | None,
     )
 
 
-def document_triples(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
+def parsed_documents(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
                      fmt: str | None = None, base: str | None = None) -> DataFrame:
+    """What the parsers find in Turtle, JSON-LD and RDF/XML documents: triples, or an ``error``.
+
+    A job that needs both the triples and the rejects of its documents saves
+    this, and gives it to :func:`document_triples` and :func:`document_rejects`
+    as ``parsed``, so no document is parsed twice.
+    """
+    return _parsed_documents(_prepare(docs, path_col, content_col, fmt, base))
+
+
+def document_triples(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
+                     fmt: str | None = None, base: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """The distinct triples of all readable documents (see :func:`document_graphs`)."""
-    return document_graphs(docs, path_col, content_col, fmt, base).select(*TRIPLE_COLUMNS).dropDuplicates()
+    return document_graphs(docs, path_col, content_col, fmt, base, parsed).select(*TRIPLE_COLUMNS).dropDuplicates()
 
 
 def document_graphs(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
-                    fmt: str | None = None, base: str | None = None) -> DataFrame:
+                    fmt: str | None = None, base: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """The triples of every readable document with the document's path, ``doc``; repeats are kept.
 
     ``fmt`` forces one syntax for every document; by default the suffix
     decides and documents with an unknown suffix are skipped (see
     :func:`document_rejects`).  ``base`` resolves relative IRIs in documents
-    that declare no base of their own.
+    that declare no base of their own.  ``parsed`` is the saved result of
+    :func:`parsed_documents`, when there is one.
     """
     prepared = _prepare(docs, path_col, content_col, fmt, base)
-    parsed = _parsed_documents(prepared).where(F.col("error").isNull())
+    parsed = (_parsed_documents(prepared) if parsed is None else parsed).where(F.col("error").isNull())
     parsed = parsed.select(
         "doc",
         _scope(F.col("doc"), F.col("s")).alias("s"),
@@ -153,13 +165,14 @@ def document_graphs(docs: DataFrame, path_col: str = "doc_path", content_col: st
 
 
 def document_rejects(docs: DataFrame, path_col: str = "doc_path", content_col: str = "content",
-                     fmt: str | None = None, base: str | None = None) -> DataFrame:
+                     fmt: str | None = None, base: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """One row per unreadable document: ``doc_path``, ``reason`` and ``detail``."""
     prepared = _prepare(docs, path_col, content_col, fmt, base)
     unknown = prepared.where(F.col("fmt").isNull()).select(
         F.col("doc").alias("doc_path"), F.lit("unknown format").alias("reason"), F.lit(None).cast("string").alias("detail")
     )
-    failed = _parsed_documents(prepared).where(F.col("error").isNotNull()).select(
+    parsed = _parsed_documents(prepared) if parsed is None else parsed
+    failed = parsed.where(F.col("error").isNotNull()).select(
         F.col("doc").alias("doc_path"), F.lit("parse error").alias("reason"), F.col("error").alias("detail")
     )
     nt_failed = _ntriples_documents(prepared).where(F.col("bad")).select(

@@ -7,6 +7,8 @@ import pytest
 from graphloom import vocab as V
 from graphloom.operators.canonical import canonical_lines
 from graphloom.plans.documents import merge_uploads
+from graphloom.sinks import rdf as RS
+from graphloom.sources import documents as D
 from graphloom.sources.documents import read_rdf
 from graphloom.sources.jsonld import parse_jsonld
 from graphloom.sources.rdfxml import parse_rdfxml
@@ -89,3 +91,24 @@ def test_merged_uploads_read_back_whole_from_every_format(spark, scratch):
     assert {name: g.count() for name, g in graphs.items()} == dict.fromkeys(syntaxes, 1 + 450 + 1 + 3 + 4)
     forms = [[r.line for r in canonical_lines(graphs[name]).orderBy("line_no").collect()] for name in ("nt", "rdfxml")]
     assert forms[0] == forms[1]
+
+
+def test_uploads_are_parsed_and_placed_once_for_all_formats(spark, scratch, monkeypatch):
+    steps = []
+
+    def counted(module, name):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: steps.append(name) or step(*args))
+
+    counted(D, "_parsed_documents")
+    counted(RS, "connected_components")
+    # The same node and the same statement twice, a document without triples and one without text.
+    nested = f"<{EX}a> <{EX}in> [ <{EX}deep> [ <{EX}size> 1 ] ] ."
+    docs = [("a.ttl", nested + nested), ("b.ttl", f"<{EX}a> <{EX}p> 1 , 1 ."), ("c.ttl", f"<{EX}a> <{EX}p> 1 ."), ("empty.ttl", ""), ("none.ttl", None), (None, "text")]
+    folders = merge_uploads(spark.createDataFrame(docs, "doc_path string, content string"), f"{scratch}/merged")
+    assert sorted(steps) == ["_parsed_documents", "connected_components"]
+    rejects = {r.doc_path: r.reason for r in spark.read.parquet(f"{scratch}/merged/rejects").collect()}
+    assert rejects == {"none.ttl": "parse error", None: "unknown format"}
+    syntaxes = {"nt": "ntriples", "ttl": "turtle", "jsonld": "jsonld", "rdfxml": "rdfxml"}
+    monkeypatch.undo()
+    assert {name: read_rdf(spark, folder, syntaxes[name]).count() for name, folder in folders.items()} == dict.fromkeys(syntaxes, 7)

@@ -25,6 +25,9 @@ def test_repeats_are_removed_in_parts_that_grow_with_the_files(spark, scratch, m
     triples = D.read_rdf(spark, os.path.join(scratch, "nt"), "ntriples")
     assert triples.count() == 900
     assert triples.rdd.getNumPartitions() == 10
+    known = D.read_rdf(spark, os.path.join(scratch, "nt"), "ntriples", expected=1150)
+    assert known.count() == 900
+    assert known.rdd.getNumPartitions() == 12
 
 
 @pytest.mark.parametrize("plan", [health.health_graph, schemaorg.schemaorg_graph])

@@ -60,3 +60,19 @@ def test_a_large_document_is_passed_on_in_pieces(monkeypatch):
     text = "".join(f'<http://example.org/{i}> <http://example.org/p> "{i}" .\n' for i in range(25))
     docs = pd.DataFrame({"doc": ["d"], "fmt": ["turtle"], "content": [text], "base": [None]})
     assert [len(piece) for piece in D._parse_documents([docs])] == [10, 10, 5]
+
+
+def test_one_layout_serves_every_document_syntax(spark, scratch, monkeypatch):
+    # Records made up for the test: one comes twice, one subject has two names, some lack an id, a name or a valid website.
+    rows = [("a", "A", "first", "https://example.org/", None)] * 2 + [
+        ("a", "B", None, "no IRI", "a@example.org"), (None, "C", "text", None, None), ("", "D", "text", None, None), ("e", None, "text", None, None),
+    ]
+    fields = "id string, name string, description string, website string, contactEmail string"
+    spark.createDataFrame(rows, fields).write.parquet(f"{scratch}/resources.parquet")
+    placed, place = [], RS._placed
+    monkeypatch.setattr(RS, "_placed", lambda *args: placed.append(1) or place(*args))
+    found = dict(exports.export_multi_format(spark, scratch, f"{scratch}/out").collect())
+    assert len(placed) == 1
+    # Subject a: type, two titles, identifier, description and landing page.
+    assert {f: found[f] for f in ("nt", "ttl", "jsonld", "rdfxml")} == dict.fromkeys(("nt", "ttl", "jsonld", "rdfxml"), 6)
+    assert found["csv"] == found["json"] == 2

export_schemaorg_pages: put pages together in parts of bounded size

Symptom: Tasks that build the documents, and those that read them back, spilled to disk.
Evidence: Spark sized their parts by compressed bytes, so ten tasks sorted all 9.6 million statements of 394,000 pages, about a million each; reading back spilled while it removed repeats before its shuffle, though nearly all rows differ.
Fix: The number of parts now follows from the number of records, as for the other graphs. When reading back, documents are dealt out by page before they are taken apart, so the rows inside them are not shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1295 s, shuffle 2.29 -> 1.64 GB, spill 1.49 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1911 -> 1911 MB; at 6 GB of input CPU 6031 -> 5507 s, shuffle 18.61 -> 14.40 GB, spill 4.63 -> 0.00 GB, read 4.51 -> 4.54 GB, longest task 64 -> 22 s, peak JVM execution memory of a task 1911 -> 1982 MB; with hot keys, at 1 GB of input CPU 1271 -> 1238 s, shuffle 2.29 -> 1.64 GB, spill 1.41 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1911 -> 1911 MB.

@@ -222,6 +222,11 @@ def empty_triples(spark) -> DataFrame:
     return spark.createDataFrame([], TRIPLE_STRUCT)
 
 
+def parts_of(expected: int) -> int:
+    """Into how many parts to deal ``expected`` triples, so that a task's share stays the same."""
+    return max(1, -(-expected // ROWS_PER_PART))
+
+
 def distinct_rows(rows: DataFrame, expected: int) -> DataFrame:
     """The distinct ``rows``, compared in parts whose share does not grow with the table.
 
@@ -229,7 +234,7 @@ def distinct_rows(rows: DataFrame, expected: int) -> DataFrame:
     their compressed bytes can hold very many triples, since these compress
     well, and one task keeps all triples of its part.
     """
-    return rows.repartition(max(1, -(-expected // ROWS_PER_PART)), *rows.columns).dropDuplicates()
+    return rows.repartition(parts_of(expected), *rows.columns).dropDuplicates()
 
 
 def union_triples(*dfs: DataFrame, distinct: bool = True, keep: tuple[str, ...] = (), expected: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions import sqlparts as P
-from graphloom.functions.terms import union_triples
+from graphloom.functions.terms import parts_of, union_triples
 from graphloom.operators import entities as E
 from graphloom.plans import schemaorg as SO
 from graphloom.session import read_table, saved
@@ -23,11 +23,16 @@ def dataset_pages(records: DataFrame) -> DataFrame:
     ds = E.kept_by_subject(SO.dataset_records(records))
     jobs = (SO.dataset_nodes, SO.contact_points, SO.access_publishers)
     triples = union_triples(*(job(ds, distinct=False, paged=True) for job in jobs), keep=("page",))
-    return page_documents(triples, ("schema",))
+    return page_documents(triples, ("schema",), records.count() * SO.TRIPLES_PER_RECORD)
 
 
 def page_members(pages: DataFrame) -> DataFrame:
-    """The documents' raw JSON as rows: ``s``, ``node``, ``member`` and ``value``, one for each item of a member."""
+    """The documents' raw JSON as rows: ``s``, ``node``, ``member`` and ``value``, one for each item of a member.
+
+    Documents are dealt out by page before they are taken apart, so repeats are
+    removed where they are found, and only the shorter documents are shuffled.
+    """
+    pages = pages.repartition(parts_of(pages.count() * SO.TRIPLES_PER_RECORD), "page")
     graph = F.variant_get(F.parse_json("document"), '$["@graph"]', "array<variant>")
     nodes = pages.select(F.col("page").alias("s"), F.explode(graph).alias("object"))
     members = nodes.select(

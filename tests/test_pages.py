@@ -1,9 +1,11 @@
 """Schema.org documents of dataset pages."""
 
 import json
+import re
 
 import pytest
 
+from graphloom.functions import terms
 from graphloom.plans import pages, schemaorg
 from graphloom.session import read_table
 from oracle import assert_same
@@ -36,3 +38,16 @@ def test_each_document_parses_alone_and_all_hold_the_graph(spark, data_root, nam
     ds = schemaorg.dataset_records(records)
     graph = schemaorg.union_triples(schemaorg.dataset_nodes(ds), schemaorg.contact_points(ds), schemaorg.access_publishers(ds))
     assert found == {tuple(r) for r in graph.select("s", "p", "o").collect()}
+
+
+def test_pages_are_put_together_and_read_in_parts_that_grow_with_them(spark, sf0001, monkeypatch):
+    records = read_table(spark, sf0001, "resources")
+    monkeypatch.setattr(terms, "ROWS_PER_PART", 100)
+    documents = pages.dataset_pages(records)
+    parts = r"RepartitionByExpression \[page#\d+\], (\d+)"
+    assert int(re.search(parts, documents._jdf.queryExecution().optimizedPlan().toString())[1]) >= records.count() // 10
+    # A page that comes twice and one without nodes, made up for the test.
+    node = '{"@graph": [{"@id": "a", "schema:name": ["x", "x", {"@id": "x"}], "schema:url": ["y"]}]}'
+    found = pages.page_members(spark.createDataFrame([("a", node), ("a", node), ("b", '{"@graph": []}')], "page string, document string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "a", "schema:name", "x"), ("a", "a", "schema:url", "y")]
+    assert "ENSURE_REQUIREMENTS" not in found._jdf.queryExecution().executedPlan().toString()
